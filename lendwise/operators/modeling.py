@@ -24,7 +24,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -48,7 +48,9 @@ CATEGORICAL_FEATURES = [
     "co_applicant_credit_score_type", "applicant_age", "co_applicant_age",
 ]
 # Categories with few levels, used by the network next to the measures.
-LOW_CARDINALITY = [c for c in CATEGORICAL_FEATURES if c not in ("state_code", "county_code")]
+HIGH_CARDINALITY = ["state_code", "county_code"]
+LOW_CARDINALITY = [c for c in CATEGORICAL_FEATURES if c not in HIGH_CARDINALITY]
+TREE_FAMILIES = ("boosted_trees", "random_forest", "randomized_trees")
 
 
 class PriorCorrection(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -111,19 +113,34 @@ def balance_by_repetition(df: DataFrame) -> DataFrame:
     return df.withColumn("_rep", F.explode(F.sequence(F.lit(1), reps))).drop("_rep")
 
 
-def encoding_stages(numeric: Sequence[str], categorical: Sequence[str], scale: bool = False) -> list:
-    """Indexers and one-hot encoders (unseen or NULL get their own slot), median imputation, assembly."""
-    idx = [f"{c}__idx" for c in categorical]
-    ohe = [f"{c}__ohe" for c in categorical]
+def encoding_stages(numeric: Sequence[str], categorical: Sequence[str], scale: bool = False,
+                    ranked: Sequence[str] = ()) -> list:
+    """Indexers and one-hot encoders (unseen or NULL get their own slot), median imputation, assembly.
+
+    ``ranked`` categories are indexed by frequency and enter as one number
+    each instead of one slot per level: tree models split on the rank, which
+    keeps many-valued codes such as counties cheap to search.
+    """
+    ranked = [c for c in ranked if c in categorical]
+    onehot = [c for c in categorical if c not in ranked]
+    idx = [f"{c}__idx" for c in onehot]
+    ohe = [f"{c}__ohe" for c in onehot]
+    rraw = [f"{c}__ridx" for c in ranked]
+    ridx = [f"{c}__rank" for c in ranked]
     imp = [f"{c}__imp" for c in numeric]
     stages: list = []
-    if categorical:
-        stages.append(StringIndexer(inputCols=list(categorical), outputCols=idx, handleInvalid="keep", stringOrderType="frequencyDesc"))
+    if onehot:
+        stages.append(StringIndexer(inputCols=list(onehot), outputCols=idx, handleInvalid="keep", stringOrderType="frequencyDesc"))
         stages.append(OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=False, handleInvalid="keep"))
+    if ranked:
+        stages.append(StringIndexer(inputCols=list(ranked), outputCols=rraw, handleInvalid="keep", stringOrderType="frequencyDesc"))
+        # A plain number (no nominal metadata), so trees treat the rank as ordered.
+        ranks = ", ".join(f"{a} + 0.0 AS {b}" for a, b in zip(rraw, ridx))
+        stages.append(SQLTransformer(statement=f"SELECT *, {ranks} FROM __THIS__"))
     if numeric:
         stages.append(Imputer(inputCols=list(numeric), outputCols=imp, strategy="median"))
     out = "features_raw" if scale else "features"
-    stages.append(VectorAssembler(inputCols=imp + ohe, outputCol=out, handleInvalid="keep"))
+    stages.append(VectorAssembler(inputCols=imp + ridx + ohe, outputCol=out, handleInvalid="keep"))
     if scale:
         stages.append(StandardScaler(inputCol="features_raw", outputCol="features", withMean=False, withStd=True))
     return stages
@@ -192,7 +209,8 @@ def fit_model(train: DataFrame, spec: ModelSpec, numeric: Sequence[str] | None =
     data = with_label(numeric_inputs(train, numeric))
     n, pos = class_counts(data)
     prior = pos / n if n else 0.5
-    prep = Pipeline(stages=encoding_stages(numeric, categorical, scale=network)).fit(data)
+    ranked = HIGH_CARDINALITY if spec.family in TREE_FAMILIES else ()
+    prep = Pipeline(stages=encoding_stages(numeric, categorical, scale=network, ranked=ranked)).fit(data)
     encoded = prep.transform(data)
     if network:
         balanced = balance_by_repetition(encoded)
