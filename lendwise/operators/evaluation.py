@@ -25,7 +25,9 @@ def distinct_log(prediction_log: DataFrame, scored_only: bool = True) -> DataFra
     log = prediction_log.select("application_id", "batch_id", "model_id", C.PROBABILITY, C.THRESHOLD_COLUMN, "scored_at")
     if scored_only:
         log = log.filter(F.col(C.PROBABILITY).isNotNull())
-    return log.dropDuplicates(["application_id", "batch_id", "model_id"])
+    # Partition by the upload row once: the de-duplication and the join to the
+    # upload rows that follows both reuse this partitioning.
+    return log.repartition("application_id", "batch_id").dropDuplicates(["application_id", "batch_id", "model_id"])
 
 
 def upload_rows(scoring_batches: DataFrame, cols: Sequence[str] = (C.TARGET,)) -> DataFrame:
@@ -35,7 +37,7 @@ def upload_rows(scoring_batches: DataFrame, cols: Sequence[str] = (C.TARGET,)) -
 
 def scored_rows(prediction_log: DataFrame, scoring_batches: DataFrame) -> DataFrame:
     """Logged scores joined to known outcomes: model_id, batch_id, p, y."""
-    labels = upload_rows(scoring_batches).filter(F.col(C.TARGET).isNotNull())
+    labels = upload_rows(scoring_batches.filter(F.col(C.TARGET).isNotNull()))
     log = distinct_log(prediction_log)
     return log.join(labels, ["application_id", "batch_id"]).select(
         "model_id", "batch_id", "application_id", F.col(C.PROBABILITY).alias("p"), F.col(C.TARGET).cast("int").alias("y")

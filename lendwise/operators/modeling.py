@@ -163,11 +163,11 @@ class ModelSpec:
         p = dict(self.params)
         if self.family == "linear":
             return LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol=WEIGHT,
-                                      maxIter=p.get("maxIter", 50), regParam=p.get("regParam", 0.001),
+                                      maxIter=p.get("maxIter", 30), regParam=p.get("regParam", 0.001),
                                       elasticNetParam=p.get("elasticNetParam", 0.0))
         if self.family == "boosted_trees":
             return GBTClassifier(featuresCol="features", labelCol=LABEL, weightCol=WEIGHT,
-                                 maxIter=p.get("maxIter", 40), maxDepth=p.get("maxDepth", 5),
+                                 maxIter=p.get("maxIter", 30), maxDepth=p.get("maxDepth", 5),
                                  stepSize=p.get("stepSize", 0.1), subsamplingRate=p.get("subsamplingRate", 0.8),
                                  seed=p.get("seed", 42))
         if self.family == "random_forest":
@@ -185,7 +185,7 @@ class ModelSpec:
             hidden = list(p.get("hidden", [16]))
             return MultilayerPerceptronClassifier(featuresCol="features", labelCol=LABEL,
                                                   layers=[int(n_inputs or 1)] + hidden + [2],
-                                                  maxIter=p.get("maxIter", 100), blockSize=128, seed=p.get("seed", 42))
+                                                  maxIter=p.get("maxIter", 60), blockSize=128, seed=p.get("seed", 42))
         raise ValueError(f"unknown model family {self.family!r}")
 
 

@@ -180,11 +180,11 @@ def stacked_ensemble(train: DataFrame, holdout: DataFrame, specs: list[M.ModelSp
         fit = meta.fit(asm.transform(wide_oof.withColumn(M.LABEL, F.col(C.TARGET).cast("double"))))
         pred = fit.transform(asm.transform(wide_hold))
         out.append(pred.select(F.lit(stack).alias("stack"), C.KEY, F.col(C.TARGET).cast("int").alias(C.TARGET),
-                               V_prob(pred).alias("probability")))
+                               _approval_probability(pred).alias("probability")))
     return out[0].unionByName(out[1])
 
 
-def V_prob(df: DataFrame):
+def _approval_probability(df: DataFrame):
     from pyspark.ml.functions import vector_to_array
 
     return vector_to_array(F.col("probability")).getItem(1)

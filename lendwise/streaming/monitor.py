@@ -49,11 +49,6 @@ class BatchMonitor:
             return None
         return int(self.spark.read.parquet(self.reference).select("batch_id").first()["batch_id"])
 
-    def reported(self) -> set[int]:
-        if not path_exists(self.spark, self.reports):
-            return set()
-        return {int(r["batch_id"]) for r in self.spark.read.parquet(self.reports).select("batch_id").distinct().collect()}
-
     def process(self, df: DataFrame, epoch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.staging}/epoch={epoch_id}")
         staged = self.staged()
@@ -74,13 +69,13 @@ class BatchMonitor:
         ref_id = self.reference_id()
         if ref_id is None:
             return
-        done = self.reported() | {ref_id}
-        # Upload ids are few compared with rows; this list is one row per upload.
-        ids = [int(r["batch_id"]) for r in candidates.select("batch_id").distinct().collect() if int(r["batch_id"]) not in done]
-        if not ids:
+        todo = candidates.select("batch_id").distinct().filter(F.col("batch_id") != F.lit(ref_id))
+        if path_exists(self.spark, self.reports):
+            todo = todo.join(self.spark.read.parquet(self.reports).select("batch_id").distinct(), "batch_id", "left_anti")
+        if not todo.take(1):
             return
         reference = self.spark.read.parquet(self.reference)
-        current = self.staged().filter(F.col("batch_id").isin(ids))
+        current = self.staged().join(todo, "batch_id", "left_semi")
         scored = self.score_rows(reference.unionByName(current))
         report = self.report_batches(scored, ref_id)
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
