@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,17 +99,13 @@ def long_text(tagged: DataFrame, cols: Sequence[str], keep: Sequence[str] = ())
     )
 
 
-def wasserstein(long: DataFrame, group: Sequence[str] = ("column",)) -> DataFrame:
-    """Area between the two empirical CDFs over the reference population std (floored).
+def wasserstein_counts(counts: DataFrame, group: Sequence[str], spread: DataFrame) -> DataFrame:
+    """Normalised earth mover's distance from per-value counts.
 
-    ``long`` holds group columns, ``side`` and a non-null value ``v``.
-    Returns group, n_ref, n_cur and score (NULL when a side has no values).
+    ``counts`` holds group columns, a distinct value ``v`` and its counts
+    ``c_ref`` and ``c_cur``; ``spread`` holds the group columns and ``std_ref``.
     """
     g = list(group)
-    counts = long.groupBy(*g, "v").agg(
-        F.count_if(F.col("side") == "ref").cast("long").alias("c_ref"),
-        F.count_if(F.col("side") == "cur").cast("long").alias("c_cur"),
-    )
     rows, stats = running_totals(counts, g, "v", ["c_ref", "c_cur"])
     stats = small_table(stats)
     totals = stats.groupBy(*g).agg(F.sum("_tot_c_ref").alias("n_ref"), F.sum("_tot_c_cur").alias("n_cur"))
@@ -115,7 +113,6 @@ def wasserstein(long: DataFrame, group: Sequence[str] = ("column",)) -> DataFram
     f_cur = F.try_divide(F.col("cum_c_cur").cast("double"), F.col("n_cur").cast("double"))
     gap = F.abs(f_ref - f_cur) * (F.col("next_value") - F.col("v"))
     area = null_safe_join(rows, totals, g).groupBy(*g).agg(F.sum(F.when(F.col("next_value").isNotNull(), gap)).alias("area"))
-    spread = long.filter(F.col("side") == "ref").groupBy(*g).agg(F.stddev_pop("v").alias("std_ref"))
     out = null_safe_join(null_safe_join(totals, area, g, "left"), spread, g, "left")
     score = F.when(
         (F.col("n_ref") > 0) & (F.col("n_cur") > 0),
@@ -124,6 +121,70 @@ def wasserstein(long: DataFrame, group: Sequence[str] = ("column",)) -> DataFram
     return out.select(*g, F.col("n_ref").cast("bigint").alias("n_ref"), F.col("n_cur").cast("bigint").alias("n_cur"), score.alias("score"))
 
 
+def wasserstein(long: DataFrame, group: Sequence[str] = ("column",)) -> DataFrame:
+    """Area between the two empirical CDFs over the reference population std (floored).
+
+    ``long`` holds group columns, ``side`` and a non-null value ``v``.
+    Returns group, n_ref, n_cur and score (NULL when a side has no values).
+    """
+    g = list(group)
+    counts = long.groupBy(*g, "v").agg(
+        F.count_if(F.col("side") == "ref").cast("long").alias("c_ref"),
+        F.count_if(F.col("side") == "cur").cast("long").alias("c_cur"),
+    )
+    spread = long.filter(F.col("side") == "ref").groupBy(*g).agg(F.stddev_pop("v").alias("std_ref"))
+    return wasserstein_counts(counts, g, spread)
+
+
+def wasserstein_vs_reference(ref_long: DataFrame, cur_long: DataFrame, key: str = "batch_id") -> DataFrame:
+    """Distance of every current upload (``key``) to one reference, per column.
+
+    The reference is reduced to its distinct values per column first; those
+    counts (not its rows) are paired with each current upload, which is the
+    least an exact comparison of every upload with the reference needs.
+    """
+    ref_counts = ref_long.groupBy("column", "v").agg(F.count(F.lit(1)).cast("long").alias("c_ref"))
+    cur_counts = cur_long.groupBy(key, "column", "v").agg(F.count(F.lit(1)).cast("long").alias("c_cur"))
+    pairs = cur_counts.select(key, "column").distinct()
+    ref_rep = pairs.join(ref_counts, "column").select(key, "column", "v", "c_ref", F.lit(0).cast("long").alias("c_cur"))
+    both = ref_rep.unionByName(cur_counts.withColumn("c_ref", F.lit(0).cast("long"))).groupBy(key, "column", "v").agg(
+        F.sum("c_ref").alias("c_ref"), F.sum("c_cur").alias("c_cur")
+    )
+    spread = pairs.join(ref_long.groupBy("column").agg(F.stddev_pop("v").alias("std_ref")), "column", "left")
+    return wasserstein_counts(both, [key, "column"], spread)
+
+
+def jensen_shannon_vs_reference(ref_long: DataFrame, cur_long: DataFrame, key: str = "batch_id") -> DataFrame:
+    """Jensen-Shannon distance of every current upload to one reference, per column.
+
+    Categories seen only on the reference side contribute P ln 2 each, so
+    their total is ln 2 times the reference share missing from the upload and
+    the reference categories never need pairing with each upload.
+    """
+    ref_counts = ref_long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c_ref"))
+    ref_share = ref_counts.select(
+        "column", "value", (F.col("c_ref") / F.sum("c_ref").over(Window.partitionBy("column"))).alias("P")
+    )
+    ref_n = ref_counts.groupBy("column").agg(F.sum("c_ref").alias("n_ref"))
+    cur_counts = cur_long.groupBy(key, "column", "value").agg(F.count(F.lit(1)).alias("c_cur"))
+    cur = cur_counts.withColumn("Q", F.col("c_cur") / F.sum("c_cur").over(Window.partitionBy(key, "column")))
+    j = cur.join(ref_share, ["column", "value"], "left").withColumn("P", F.coalesce(F.col("P"), F.lit(0.0)))
+    M = (F.col("P") + F.col("Q")) / F.lit(2.0)
+    per = j.groupBy(key, "column").agg(
+        F.sum(F.when(F.col("P") > 0, F.col("P") * F.log(F.col("P") / M)).otherwise(F.lit(0.0))).alias("kp_in"),
+        F.sum("P").alias("p_in"),
+        F.sum(F.col("Q") * F.log(F.col("Q") / M)).alias("kl_q"),
+        F.sum("c_cur").alias("n_cur"),
+    ).join(ref_n, "column", "left")
+    kl_p = F.col("kp_in") + F.lit(math.log(2.0)) * F.greatest(F.lit(1.0) - F.col("p_in"), F.lit(0.0))
+    score = F.when(
+        (F.coalesce(F.col("n_ref"), F.lit(0)) > 0) & (F.col("n_cur") > 0),
+        F.sqrt(F.greatest(F.lit(0.5) * kl_p + F.lit(0.5) * F.col("kl_q"), F.lit(0.0))),
+    )
+    return per.select(key, "column", F.coalesce(F.col("n_ref"), F.lit(0)).cast("bigint").alias("n_ref"),
+                      F.col("n_cur").cast("bigint").alias("n_cur"), score.alias("score"))
+
+
 def jensen_shannon(long: DataFrame, group: Sequence[str] = ("column",)) -> DataFrame:
     """Jensen-Shannon distance (natural log) over the union of non-null categories."""
     g = list(group)

@@ -407,9 +407,10 @@ def baseline_report_query(spark: SparkSession, data_dir: str, model_id: str = DE
 def monitor_batches(scored: DataFrame, ref_id: int) -> DataFrame:
     """Drift of every later upload against the reference, one report per upload.
 
-    The reference upload's distinct values are paired with each later upload
-    (the inherent cost of comparing every upload with it); each upload's own
-    rows are only read once, and all uploads are scored in the same jobs.
+    Categorical distances need only the reference shares; numerical ones
+    pair the reference's distinct values with each later upload, the least
+    an exact comparison needs.  Each upload's rows are read once and all
+    uploads are compared in the same jobs.
     """
     both = set(scored.columns)
     num = [c for c in C.MONITORED_NUMERIC if c in both]
@@ -417,15 +418,14 @@ def monitor_batches(scored: DataFrame, ref_id: int) -> DataFrame:
     ref = scored.filter(F.col("batch_id") == ref_id)
     cur = scored.filter(F.col("batch_id") != ref_id)
     ids = cur.select("batch_id").distinct()
-    # The reference side replicated per later upload, keyed by that upload.
-    ref_tagged = ref.drop("batch_id").withColumn("_k", F.lit(1)).join(ids.withColumn("_k", F.lit(1)), "_k").drop("_k")
-    tagged = ref_tagged.withColumn("side", F.lit("ref")).unionByName(cur.withColumn("side", F.lit("cur")), allowMissingColumns=True)
+    ref_side = ref.withColumn("side", F.lit("ref"))
+    cur_side = cur.withColumn("side", F.lit("cur"))
     parts = []
     if num:
-        w = D.wasserstein(D.long_numeric(tagged, num, keep=["batch_id"]), ["batch_id", "column"])
+        w = D.wasserstein_vs_reference(D.long_numeric(ref_side, num), D.long_numeric(cur_side, num, keep=["batch_id"]))
         parts.append(w.select("batch_id", "column", F.lit("numerical").alias("kind"), "score"))
     if cat:
-        js = D.jensen_shannon(D.long_text(tagged, cat, keep=["batch_id"]), ["batch_id", "column"])
+        js = D.jensen_shannon_vs_reference(D.long_text(ref_side, cat), D.long_text(cur_side, cat, keep=["batch_id"]))
         parts.append(js.select("batch_id", "column", F.lit("categorical").alias("kind"), "score"))
     scores = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     grid_rows = [(i, c, "numerical") for i, c in enumerate(num)] + [(len(num) + i, c, "categorical") for i, c in enumerate(cat)]
