@@ -136,22 +136,25 @@ def wasserstein(long: DataFrame, group: Sequence[str] = ("column",)) -> DataFram
     return wasserstein_counts(counts, g, spread)
 
 
-def wasserstein_vs_reference(ref_long: DataFrame, cur_long: DataFrame, key: str = "batch_id") -> DataFrame:
+def wasserstein_vs_reference(ref_long: DataFrame, cur_long: DataFrame, key: str | Sequence[str] = "batch_id",
+                             ref_key: Sequence[str] = ()) -> DataFrame:
     """Distance of every current upload (``key``) to one reference, per column.
 
     The reference is reduced to its distinct values per column first; those
     counts (not its rows) are paired with each current upload, which is the
     least an exact comparison of every upload with the reference needs.
     """
-    ref_counts = ref_long.groupBy("column", "v").agg(F.count(F.lit(1)).cast("long").alias("c_ref"))
-    cur_counts = cur_long.groupBy(key, "column", "v").agg(F.count(F.lit(1)).cast("long").alias("c_cur"))
-    pairs = cur_counts.select(key, "column").distinct()
-    ref_rep = pairs.join(ref_counts, "column").select(key, "column", "v", "c_ref", F.lit(0).cast("long").alias("c_cur"))
-    both = ref_rep.unionByName(cur_counts.withColumn("c_ref", F.lit(0).cast("long"))).groupBy(key, "column", "v").agg(
+    keys = [key] if isinstance(key, str) else list(key)
+    rk = list(ref_key) + ["column"]
+    ref_counts = ref_long.groupBy(*rk, "v").agg(F.count(F.lit(1)).cast("long").alias("c_ref"))
+    cur_counts = cur_long.groupBy(*keys, "column", "v").agg(F.count(F.lit(1)).cast("long").alias("c_cur"))
+    pairs = cur_counts.select(*keys, "column").distinct()
+    ref_rep = pairs.join(ref_counts, rk).select(*keys, "column", "v", "c_ref", F.lit(0).cast("long").alias("c_cur"))
+    both = ref_rep.unionByName(cur_counts.withColumn("c_ref", F.lit(0).cast("long"))).groupBy(*keys, "column", "v").agg(
         F.sum("c_ref").alias("c_ref"), F.sum("c_cur").alias("c_cur")
     )
-    spread = pairs.join(ref_long.groupBy("column").agg(F.stddev_pop("v").alias("std_ref")), "column", "left")
-    return wasserstein_counts(both, [key, "column"], spread)
+    spread = pairs.join(ref_long.groupBy(*rk).agg(F.stddev_pop("v").alias("std_ref")), rk, "left")
+    return wasserstein_counts(both, keys + ["column"], spread)
 
 
 def jensen_shannon_vs_reference(ref_long: DataFrame, cur_long: DataFrame, key: str = "batch_id") -> DataFrame:

@@ -195,6 +195,20 @@ UNION ALL SELECT 'changed', 'loan_amount', CAST((SELECT count(*) FROM b) AS BIGI
 UNION ALL SELECT 'changed', 'property_value', CAST((SELECT count(*) FROM b) AS BIGINT), (SELECT avg(loan_amount) FROM b), (SELECT loan_amount FROM f)
 """
 
+SCORE_DRIFT_BY_MODEL_SQL = f"""WITH
+lg AS (SELECT application_id, batch_id, model_id, any_value(predicted_probability_approved) AS p
+       FROM prediction_log WHERE predicted_probability_approved IS NOT NULL GROUP BY ALL),
+ref AS (SELECT model_id, p AS v FROM lg WHERE batch_id = {_REF}),
+cur AS (SELECT model_id, batch_id, p AS v FROM lg WHERE batch_id <> {_REF}),
+pairs AS (SELECT DISTINCT model_id, batch_id FROM cur),
+ln AS (SELECT pairs.model_id, pairs.batch_id, 'p' AS col, 'ref' AS side, ref.v FROM pairs JOIN ref USING (model_id)
+       UNION ALL SELECT model_id, batch_id, 'p', 'cur', v FROM cur),
+{_wasserstein_sql("model_id, batch_id, ")}
+SELECT model_id, batch_id, CAST(n_ref AS BIGINT) AS n_ref, CAST(n_cur AS BIGINT) AS n_cur, score,
+  coalesce(score >= 0.1, false) AS drifted
+FROM ws
+"""
+
 # -------------------------------------------------------------------- helpers
 
 REPORT_SCHEMA = T.StructType([
@@ -448,3 +462,21 @@ def monitor_batch_query(spark: SparkSession, data_dir: str, model_id: str = DEFA
     log = read_table(spark, data_dir, "prediction_log")
     ref_id = D.earliest_batch(b)
     return monitor_batches(scored_batch(b, log, model_id), ref_id)
+
+
+def score_drift_by_model(log: DataFrame, ref_id: int) -> DataFrame:
+    """Per model and later upload: distance of the logged score distribution to the reference upload's."""
+    scores = V.distinct_log(log).select("model_id", "batch_id", F.lit("p").alias("column"), F.col(C.PROBABILITY).alias("v"))
+    ref = scores.filter(F.col("batch_id") == ref_id).drop("batch_id")
+    cur = scores.filter(F.col("batch_id") != ref_id)
+    w = D.wasserstein_vs_reference(ref, cur, ["model_id", "batch_id"], ref_key=["model_id"])
+    return w.select(
+        "model_id", "batch_id", "n_ref", "n_cur", "score",
+        F.coalesce(F.col("score") >= F.lit(C.DRIFT_THRESHOLD), F.lit(False)).alias("drifted"),
+    )
+
+
+def score_drift_by_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of each model's logged approval scores, upload by upload, against the reference upload."""
+    log = read_table(spark, data_dir, "prediction_log")
+    return score_drift_by_model(log, D.earliest_batch(batches(spark, data_dir)))

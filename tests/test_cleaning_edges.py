@@ -18,6 +18,7 @@ RAW_FIELDS = [
     "co-applicant_credit_score_type", "applicant_age", "co-applicant_age", "interest_rate", "received_at",
 ]
 
+# A made-up, valid filing; each test changes one or two fields of it.
 BASE = {
     "action_taken": "1", "loan_amount": "205000", "property_value": "255000", "income": "90", "loan_term": "360",
     "tract_population": "4000", "tract_minority_population_percent": "20", "ffiec_msa_md_median_family_income": "80000",
