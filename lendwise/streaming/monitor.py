@@ -28,58 +28,73 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class BatchMonitor:
-    """foreachBatch handler that keeps the reference and writes one drift report per upload."""
+    """foreachBatch handler that keeps the reference and writes one drift report per upload.
+
+    Staged rows are partitioned by upload id, so each step reads only the
+    uploads it works on; a small upload index (id, upload time) records what
+    has arrived and a done index records which reports exist.
+    """
 
     def __init__(self, spark: SparkSession, root: str, score_rows, report_batches):
         self.spark = spark
         self.staging = f"{root}/staging"
+        self.index = f"{root}/uploads"
+        self.done = f"{root}/done"
         self.reference = f"{root}/reference"
         self.reports = f"{root}/reports"
         # score_rows(rows) -> scored rows; report_batches(scored, ref_id) -> per-batch report rows
         self.score_rows = score_rows
         self.report_batches = report_batches
 
-    def staged(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.staging):
-            return None
-        return self.spark.read.parquet(self.staging).drop("epoch")
+    def _read(self, path: str) -> DataFrame | None:
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def reference_id(self) -> int | None:
-        if not path_exists(self.spark, self.reference):
-            return None
-        return int(self.spark.read.parquet(self.reference).select("batch_id").first()["batch_id"])
+        ref = self._read(self.reference)
+        return None if ref is None else int(ref.select("batch_id").first()["batch_id"])
+
+    def staged(self, ids: list[int]) -> DataFrame:
+        """Rows of the given uploads; the filter prunes the staging partitions."""
+        return self.spark.read.parquet(self.staging).filter(F.col("batch_id").isin(ids)).drop("epoch")
 
     def process(self, df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.staging}/epoch={epoch_id}")
-        staged = self.staged()
+        rows = df.withColumn("epoch", F.lit(epoch_id))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id", "epoch").parquet(self.staging))
+        arrived = df.groupBy("batch_id").agg(F.min("uploaded_at").alias("uploaded_at"))
+        arrived.write.mode("overwrite").parquet(f"{self.index}/epoch={epoch_id}")
+        index = self.spark.read.parquet(self.index).groupBy("batch_id").agg(F.min("uploaded_at").alias("uploaded_at"))
         if self.reference_id() is None:
-            ref_id = D.earliest_batch(staged)
-            staged.filter(F.col("batch_id") == ref_id).write.mode("overwrite").parquet(self.reference)
-        latest = staged.agg(F.max("uploaded_at").alias("t")).first()["t"]
-        complete = staged.filter(F.col("uploaded_at") < F.lit(latest))
-        self._report(complete)
+            ref_id = D.earliest_batch(index)
+            self.staged([ref_id]).write.mode("overwrite").parquet(self.reference)
+        latest = index.agg(F.max("uploaded_at").alias("t")).first()["t"]
+        self._report(index.filter(F.col("uploaded_at") < F.lit(latest)), epoch_id)
 
     def finish(self) -> None:
         """End of input: every staged upload is complete."""
-        staged = self.staged()
-        if staged is not None:
-            self._report(staged)
+        index = self._read(self.index)
+        if index is not None:
+            self._report(index.select("batch_id").distinct(), -1)
 
-    def _report(self, candidates: DataFrame) -> None:
+    def _report(self, candidates: DataFrame, epoch_id: int) -> None:
         ref_id = self.reference_id()
         if ref_id is None:
             return
         todo = candidates.select("batch_id").distinct().filter(F.col("batch_id") != F.lit(ref_id))
-        if path_exists(self.spark, self.reports):
-            todo = todo.join(self.spark.read.parquet(self.reports).select("batch_id").distinct(), "batch_id", "left_anti")
-        if not todo.take(1):
+        done = self._read(self.done)
+        if done is not None:
+            todo = todo.join(done.select("batch_id"), "batch_id", "left_anti")
+        # Uploads completed since the last trigger: a short list of ids.
+        ids = [int(r["batch_id"]) for r in todo.collect()]
+        if not ids:
             return
         reference = self.spark.read.parquet(self.reference)
-        current = self.staged().join(todo, "batch_id", "left_semi")
-        scored = self.score_rows(reference.unionByName(current))
+        scored = self.score_rows(reference.unionByName(self.staged(ids)))
         report = self.report_batches(scored, ref_id)
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.reports))
+        tag = "final" if epoch_id < 0 else str(epoch_id)
+        self.spark.createDataFrame([(i,) for i in ids], "batch_id long").write.mode("overwrite").parquet(f"{self.done}/epoch={tag}")
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.reports)

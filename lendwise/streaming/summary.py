@@ -28,11 +28,15 @@ class SummaryUpdater:
         self.summarise = summarise
 
     def process(self, df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.staging}/epoch={epoch_id}")
+        (df.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id", "epoch").parquet(self.staging))
         touched = df.select("batch_id", "model_id").distinct()
-        staged = self.spark.read.parquet(self.staging).drop("epoch")
+        # Uploads touched by this trigger: a short list that prunes the staging partitions.
+        ids = [int(r["batch_id"]) for r in touched.select("batch_id").distinct().collect()]
+        staged = self.spark.read.parquet(self.staging).filter(F.col("batch_id").isin(ids)).drop("epoch")
         rows = staged.join(touched, ["batch_id", "model_id"], "left_semi")
-        updated = self.summarise(rows, self.uploads).withColumn("epoch", F.lit(epoch_id))
+        uploads = self.uploads.filter(F.col("batch_id").isin(ids))
+        updated = self.summarise(rows, uploads).withColumn("epoch", F.lit(epoch_id))
         updated.write.mode("overwrite").parquet(f"{self.summary}/epoch={epoch_id}")
 
     def result(self) -> DataFrame:
