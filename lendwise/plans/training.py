@@ -234,8 +234,12 @@ def score_batches(spark: SparkSession, model_path: str, uploads: DataFrame, out_
 
 
 def score_batch_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save an approval model, then score all uploaded batches with the saved copy."""
-    model = M.fit_model(_train(spark, data_dir), M.DEFAULT_SPECS["gbm"])
+    """Train and save an approval model, then score all uploaded batches with the saved copy.
+
+    The linear model is used: with balanced weights and the prior correction
+    its scores stay calibrated to the training approval share.
+    """
+    model = M.fit_model(_train(spark, data_dir), M.DEFAULT_SPECS["glm"])
     root = scratch_path(spark, "score_batch")
     save_model(model, f"{root}/model")
     out = score_batches(spark, f"{root}/model", read_table(spark, data_dir, "scoring_batches"), f"{root}/scored")
