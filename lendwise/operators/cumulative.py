@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+# A group with at most this many distinct values is ordered in one task.
+SINGLE_TASK_VALUES = 500_000
 # Aggregated helper tables (one row per group, or per group and bucket) are
 # brought back as local tables only up to this many rows.
 SMALL_TABLE_ROWS = 200_000
@@ -74,6 +76,7 @@ def running_totals(
     sum_cols: Sequence[str],
     descending: bool = False,
     buckets: int = DEFAULT_BUCKETS,
+    single_task_values: int = SINGLE_TASK_VALUES,
 ) -> tuple[DataFrame, DataFrame]:
     """Inclusive running sums of ``sum_cols`` in value order within each group.
 
@@ -85,7 +88,14 @@ def running_totals(
     """
     g = list(group_cols)
     v = F.col(value_col)
-    d = bucketed(df, g, value_col, descending, buckets)
+    if buckets > 1:
+        # Groups small enough for one task skip the bucketing; the check is on
+        # the widest group, so a hot group always takes the bucketed path.
+        sizes = small_table(df.groupBy(*g).agg(F.count(F.lit(1)).alias("_values")))
+        widest = sizes.agg(F.max("_values").alias("m")).first()["m"] or 0
+        if widest <= single_task_values:
+            buckets = 1
+    d = bucketed(df, g, value_col, descending, buckets) if buckets > 1 else df.withColumn("_bk", F.lit(0))
     order = v.desc() if descending else v.asc()
     w_in = Window.partitionBy(*g, "_bk").orderBy(order)
     w_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -131,6 +141,7 @@ def exact_percentiles(
     probs: Sequence[float],
     names: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
+    single_task_values: int = SINGLE_TASK_VALUES,
 ) -> DataFrame:
     """Exact percentiles with linear interpolation between the nearest ranks.
 
@@ -142,7 +153,8 @@ def exact_percentiles(
     g = list(group_cols)
     v = F.col(value_col)
     counts = df.filter(v.isNotNull()).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    rows, stats = running_totals(counts, g, value_col, ["_n"], descending=False, buckets=buckets)
+    rows, stats = running_totals(counts, g, value_col, ["_n"], descending=False, buckets=buckets,
+                                 single_task_values=single_task_values)
     stats = small_table(stats)
     totals = stats.groupBy(*g).agg(F.sum("_tot__n").alias("n"))
     targets = totals.select(

@@ -87,7 +87,8 @@ def test_percentiles_match_numpy_whatever_the_buckets(spark):
     probs = [0.0, 0.25, 0.5, 0.95, 0.99, 1.0]
     names = [f"q{i}" for i in range(len(probs))]
     for buckets in (1, 4, 64):
-        got = {r["g"]: r for r in cumulative.exact_percentiles(df, ["g"], "v", probs, names, buckets=buckets).collect()}
+        got = {r["g"]: r for r in cumulative.exact_percentiles(df, ["g"], "v", probs, names, buckets=buckets,
+                                                                single_task_values=0).collect()}
         for g, vs in vals.items():
             want = np.quantile(vs, probs)
             assert [got[g][n] for n in names] == pytest.approx(list(want))
@@ -101,7 +102,8 @@ def test_running_totals_match_brute_force(spark):
     rows = [(g, float(v), rnd.randint(0, 5)) for g in ("x", "y") for v in rnd.sample(range(1000), 300)]
     df = spark.createDataFrame(rows, "g string, v double, c long")
     for desc in (False, True):
-        out, _ = cumulative.running_totals(df, ["g"], "v", ["c"], descending=desc, buckets=8)
+        single, _ = cumulative.running_totals(df, ["g"], "v", ["c"], descending=desc)
+        out, _ = cumulative.running_totals(df, ["g"], "v", ["c"], descending=desc, buckets=8, single_task_values=0)
         got = {(r["g"], r["v"]): (r["cum_c"], r["prev_value"], r["next_value"]) for r in out.collect()}
         for g in ("x", "y"):
             seq = sorted([(v, c) for gg, v, c in rows if gg == g], reverse=desc)
@@ -111,6 +113,8 @@ def test_running_totals_match_brute_force(spark):
                 prev = seq[i - 1][0] if i > 0 else None
                 nxt = seq[i + 1][0] if i + 1 < len(seq) else None
                 assert got[(g, v)] == (run, prev, nxt)
+        assert sorted(single.select("g", "v", "cum_c", "prev_value", "next_value").collect()) == sorted(
+            out.select("g", "v", "cum_c", "prev_value", "next_value").collect())
 
 
 def test_apply_threshold_boundary(spark):
