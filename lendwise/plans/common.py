@@ -48,10 +48,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def _memo(spark: SparkSession, key: tuple, build) -> DataFrame:
-    full = (id(spark.sparkContext),) + key
-    if full not in _STAGES:
-        _STAGES[full] = build()
-    return _STAGES[full]
+    """One written copy of a stage per application, session and input folder."""
+    full = (spark.sparkContext.applicationId, id(spark)) + key
+    hit = _STAGES.get(full)
+    if hit is None or hit.sparkSession is not spark:
+        hit = _STAGES[full] = build()
+    return hit
 
 
 def raw_applications(spark: SparkSession, data_dir: str) -> DataFrame:

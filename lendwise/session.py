@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_ROOTS: dict[int, str] = {}
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "lendwise") -> SparkSession:
@@ -43,7 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return conf_dir.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    key = id(sc)
+    key = sc.applicationId
     if key not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="lendwise-ckpt-")
     return _LOCAL_ROOTS[key]
