@@ -248,14 +248,27 @@ def encode_features(train: DataFrame, rows: DataFrame, exclude: Sequence[str] =
     )
 
 
-def cross_validate(train: DataFrame, spec: ModelSpec, k: int = 5, seed: int = 42) -> DataFrame:
+def fold_scores(folded: DataFrame, spec: ModelSpec, fold: int) -> DataFrame:
+    """Fit on every fold but ``fold`` and score ``fold``."""
+    model = fit_model(folded.filter(F.col("fold") != fold), spec)
+    scored = score(model, folded.filter(F.col("fold") == fold))
+    return scored.select(C.KEY, "fold", F.col(C.TARGET).cast("int").alias(C.TARGET), F.col(SCORE).alias("oof_score"))
+
+
+def run_parallel(tasks: list, parallelism: int) -> list:
+    """Run independent fits as concurrent Spark jobs (as MLlib's own tuning does)."""
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
+def cross_validate(train: DataFrame, spec: ModelSpec, k: int = 5, seed: int = 42, parallelism: int = 4) -> DataFrame:
     """Out-of-fold approval scores: one per row, from a model fitted on the other folds."""
     folded = train.withColumn("fold", fold_of(F.col(C.KEY), k, seed))
-    parts = []
-    for f in range(k):
-        model = fit_model(folded.filter(F.col("fold") != f), spec)
-        scored = score(model, folded.filter(F.col("fold") == f))
-        parts.append(scored.select(C.KEY, "fold", F.col(C.TARGET).cast("int").alias(C.TARGET), F.col(SCORE).alias("oof_score")))
+    parts = run_parallel([lambda f=f: fold_scores(folded, spec, f) for f in range(k)], parallelism)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -115,12 +115,15 @@ def search_specs(max_models: int = 20, seed: int = 42) -> list[M.ModelSpec]:
     return specs[:max_models]
 
 
-def model_search(train: DataFrame, specs: list[M.ModelSpec], k: int = 5) -> tuple[DataFrame, dict[str, M.ModelSpec]]:
-    """Cross-validate every candidate; out-of-fold scores of all models in one long table."""
-    parts = []
-    for spec in specs:
-        oof = M.cross_validate(train, spec, k)
-        parts.append(oof.withColumn("model_id", F.lit(spec.name)).withColumn("family", F.lit(spec.family)))
+def model_search(train: DataFrame, specs: list[M.ModelSpec], k: int = 5, parallelism: int = 4) -> tuple[DataFrame, dict[str, M.ModelSpec]]:
+    """Cross-validate every candidate; out-of-fold scores of all models in one long table.
+
+    The (model, fold) fits are independent and run as concurrent Spark jobs.
+    """
+    folded = train.withColumn("fold", sampling.fold_of(F.col(C.KEY), k))
+    tasks = [lambda s=spec, f=f: M.fold_scores(folded, s, f).withColumn("model_id", F.lit(s.name)).withColumn("family", F.lit(s.family))
+             for spec in specs for f in range(k)]
+    parts = M.run_parallel(tasks, parallelism)
     oof_all = parts[0]
     for p in parts[1:]:
         oof_all = oof_all.unionByName(p)
@@ -164,10 +167,9 @@ def stacked_ensemble(train: DataFrame, holdout: DataFrame, specs: list[M.ModelSp
     names = [s.name for s in specs]
     wide_oof = oof.groupBy(C.KEY, "fold", C.TARGET).pivot("model_id", names).agg(F.first("oof_score"))
     # Base models refitted on all training rows score the holdout.
-    scored_parts = []
-    for spec in specs:
-        model = M.fit_model(train, spec)
-        scored_parts.append(M.score(model, holdout).select(C.KEY, F.lit(spec.name).alias("model_id"), F.col(M.SCORE).alias("s")))
+    refits = M.run_parallel([lambda s=spec: M.fit_model(train, s) for spec in specs], 4)
+    scored_parts = [M.score(model, holdout).select(C.KEY, F.lit(spec.name).alias("model_id"), F.col(M.SCORE).alias("s"))
+                    for spec, model in zip(specs, refits)]
     scored = scored_parts[0]
     for p in scored_parts[1:]:
         scored = scored.unionByName(p)
