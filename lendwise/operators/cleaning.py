@@ -77,6 +77,66 @@ def co_applicant_flag_expr(age: Column | None, score_type: Column | None) -> Col
     return F.when(no_co, F.lit(0)).otherwise(F.lit(1)).cast("int")
 
 
+def keep_decided(df: DataFrame, codes: Sequence[int] = C.DECIDED_CODES, col: str = C.OUTCOME) -> DataFrame:
+    """Keep rows whose outcome code is a plain number among ``codes`` ('1.0' counts)."""
+    return df.filter(action_code(F.col(col)).isin(*[float(x) for x in codes]))
+
+
+def derive_label(df: DataFrame, positive: Sequence[int] = C.APPROVED_CODES, col: str = C.OUTCOME) -> DataFrame:
+    """``loan_approved`` is 1 for the positive outcome codes, else 0."""
+    return df.withColumn(C.TARGET, F.when(action_code(F.col(col)).isin(*[float(x) for x in positive]), 1).otherwise(0).cast("int"))
+
+
+def drop_columns(df: DataFrame, cols: Iterable[str] = C.DROPPED_RAW_COLUMNS) -> DataFrame:
+    """Drop the named raw columns (compared after standardising names); absent names are ignored."""
+    wanted = {standard_name(c) for c in cols}
+    return df.select(*[c for c in df.columns if standard_name(c) not in wanted])
+
+
+def sentinel_to_null(df: DataFrame, rules: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    """Column-specific text sentinels become NULL (text '0' in two income columns, Exempt spellings)."""
+    if rules is None:
+        rules = {c: ["0"] for c in C.ZERO_AS_MISSING}
+        for c in C.EXEMPT_AS_MISSING:
+            rules[c] = list(rules.get(c, [])) + C.EXEMPT_SPELLINGS
+    return df.select(*[null_if_in(F.col(n), rules[n]).alias(n) if n in rules else F.col(n) for n in df.columns])
+
+
+def recode_sentinels(df: DataFrame) -> DataFrame:
+    """Sentinel codes become readable categories (ages, exempt flags, no co-applicant)."""
+    def recode(n: str) -> Column:
+        c = F.col(n)
+        out = None
+        pairs: list[tuple[str, str]] = []
+        if n in C.AGE_COLUMNS:
+            pairs += list(C.AGE_RECODE.items())
+        if n in C.EXEMPT_CODE_COLUMNS:
+            pairs.append((C.EXEMPT_CODE, "Exempt"))
+        if n == "co_applicant_credit_score_type":
+            pairs.append((C.NO_CO_APPLICANT_SCORE_CODE, "No_co_applicant"))
+        for code, label in pairs:
+            out = out.when(c == code, F.lit(label)) if out is not None else F.when(c == code, F.lit(label))
+        return out.otherwise(c) if out is not None else c
+
+    return df.select(*[recode(n).alias(n) for n in df.columns])
+
+
+def enforce_types(df: DataFrame, measures: Sequence[str] = C.MEASURES) -> DataFrame:
+    """Label and outcome as int, measures as double, other codes as text."""
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.name in (C.TARGET, C.OUTCOME, C.CO_FLAG):
+            out.append(c.cast("int").alias(f.name))
+        elif f.name in measures:
+            out.append((plain_number(c) if isinstance(f.dataType, T.StringType) else c.cast("double")).alias(f.name))
+        elif f.name in (C.KEY, C.ARRIVAL):
+            out.append(c)
+        else:
+            out.append(c.cast("string").alias(f.name))
+    return df.select(*out)
+
+
 def prepare_eda(raw: DataFrame) -> DataFrame:
     """Clean raw filed records into a typed, labelled table of decided applications.
 
@@ -87,9 +147,10 @@ def prepare_eda(raw: DataFrame) -> DataFrame:
     recode sentinel codes into readable categories; parse the measures as
     plain decimal numbers.  Repeated records stay.
 
-    Each step is its own projection over the previous one.  Catalyst still
-    runs them in one stage, but does not inline a column's expression into
-    every place that reads it, which keeps the generated code small.
+    The steps are the operators above, fused: each step is its own
+    projection over the previous one.  Catalyst still runs them in one stage,
+    but does not inline a column's expression into every place that reads
+    it, which keeps the generated code small.
     """
     df = snake_case_columns(raw)
     if C.OUTCOME not in df.columns:

@@ -61,6 +61,17 @@ def column_roles(df: DataFrame, ids: Sequence[str] = C.BATCH_ID_COLUMNS,
     return num, cat
 
 
+def monitored_columns(ref: DataFrame, cur: DataFrame, numeric: Sequence[str] = C.MONITORED_NUMERIC,
+                      categorical: Sequence[str] = C.MONITORED_CATEGORICAL) -> tuple[list[str], list[str]]:
+    """The listed columns present on both sides, in list order; an error if there are none."""
+    both = set(ref.columns) & set(cur.columns)
+    num = [c for c in numeric if c in both]
+    cat = [c for c in categorical if c in both]
+    if not num and not cat:
+        raise ValueError("no monitored column is present on both sides")
+    return num, cat
+
+
 def column_kinds(df: DataFrame, ids: Sequence[str] = C.BATCH_ID_COLUMNS) -> DataFrame:
     num, cat = column_roles(df, ids)
     cols = data_columns(df, ids)

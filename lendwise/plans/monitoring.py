@@ -337,11 +337,7 @@ def drift_by_state_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(ref: DataFrame, cur: DataFrame) -> DataFrame:
     """Monitored columns present on both sides, their drift, and a '__dataset__' verdict row."""
-    both = set(ref.columns) & set(cur.columns)
-    num = [c for c in C.MONITORED_NUMERIC if c in both]
-    cat = [c for c in C.MONITORED_CATEGORICAL if c in both]
-    if not num and not cat:
-        raise ValueError("no monitored column is present on both sides")
+    num, cat = D.monitored_columns(ref, cur)
     scores = D.drift_scores(ref, cur, num, cat)
     verdict = D.dataset_drift(scores).select(
         F.lit(10_000).alias("pos"), F.lit("__dataset__").alias("column"), F.lit("dataset").alias("kind"),

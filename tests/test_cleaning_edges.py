@@ -132,3 +132,24 @@ def test_ratio_feature(spark):
     assert got == {1: 80.0, 2: 200.0, 3: 200.0, 4: None}
     assert "preapproval" not in feats.columns and "reverse_mortgage" not in feats.columns
     assert set(FEATURE_COLUMNS_ORDER) - {"split"} == set(feats.columns)
+
+
+def test_single_step_operators_compose_to_the_cleaning_job(spark):
+    from pyspark.sql import functions as F
+
+    from lendwise import columns as C
+
+    variants = [{}, {"action_taken": " 3 "}, {"applicant_age": "8888"}, {"loan_term": "exempt"},
+                {"ffiec_msa_md_median_family_income": "0"}, {"co-applicant_credit_score_type": "1111"},
+                {"action_taken": "5"}, {"state_code": "NA"}]
+    raw = cleaning.snake_case_columns(raw_frame(spark, variants))
+    step = cleaning.trim_strings(raw)
+    step = cleaning.derive_label(cleaning.keep_decided(step))
+    step = step.withColumn(C.CO_FLAG, cleaning.co_applicant_flag_expr(F.col("co_applicant_age"), F.col("co_applicant_credit_score_type")))
+    step = cleaning.drop_columns(step)
+    step = cleaning.null_tokens(step, C.MISSING_TOKENS_STAGE1, skip=C.STAGE1_TOKEN_EXEMPT)
+    step = cleaning.sentinel_to_null(step)
+    step = cleaning.recode_sentinels(step)
+    step = cleaning.enforce_types(step.withColumn(C.OUTCOME, cleaning.action_code(F.col(C.OUTCOME))))
+    fused = cleaning.prepare_eda(raw_frame(spark, variants))
+    assert sorted(step.select(*fused.columns).collect()) == sorted(fused.collect())
