@@ -25,9 +25,9 @@ def distinct_log(prediction_log: DataFrame, scored_only: bool = True) -> DataFra
     log = prediction_log.select("application_id", "batch_id", "model_id", C.PROBABILITY, C.THRESHOLD_COLUMN, "scored_at")
     if scored_only:
         log = log.filter(F.col(C.PROBABILITY).isNotNull())
-    # Partition by the upload row once: the de-duplication and the join to the
-    # upload rows that follows both reuse this partitioning.
-    return log.repartition("application_id", "batch_id").dropDuplicates(["application_id", "batch_id", "model_id"])
+    # De-duplication combines map-side, so even a key with very many copies
+    # costs one partial row per task before the shuffle.
+    return log.dropDuplicates(["application_id", "batch_id", "model_id"])
 
 
 def upload_rows(scoring_batches: DataFrame, cols: Sequence[str] = (C.TARGET,)) -> DataFrame:

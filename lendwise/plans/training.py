@@ -216,14 +216,11 @@ def model_roundtrip_query(spark: SparkSession, data_dir: str) -> DataFrame:
     save_model(model, path)
     loaded = load_model(path)
     hold = _holdout(spark, data_dir)
-    a = M.score(model, hold).select(C.KEY, F.col(M.SCORE).alias("score_saved"))
-    b = M.score(loaded, hold).select(C.KEY, F.col(M.SCORE).alias("score_loaded"))
-    # Keys may repeat (copies); pair copies by position within the key.
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(C.KEY).orderBy("score_saved")
-    wb = Window.partitionBy(C.KEY).orderBy("score_loaded")
-    return a.withColumn("_i", F.row_number().over(w)).join(b.withColumn("_i", F.row_number().over(wb)), [C.KEY, "_i"]).drop("_i")
+    # Both copies score the same rows in one pass: no join, and copies of one
+    # id never need pairing.
+    saved = M.score(model, hold).withColumnRenamed(M.SCORE, "score_saved")
+    both = M.score(loaded, saved).withColumnRenamed(M.SCORE, "score_loaded")
+    return both.select(C.KEY, "score_saved", "score_loaded")
 
 
 def score_batches(spark: SparkSession, model_path: str, uploads: DataFrame, out_path: str, t: float = C.DEFAULT_THRESHOLD) -> DataFrame:
