@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from lendwise.sources.csv import scan_csv_typed, sink_csv
 from lendwise.sources.reports import read_report_json, sink_report_json
 from lendwise.plans.monitoring import REPORT_SCHEMA
@@ -28,3 +30,25 @@ def test_report_json_round_trip(spark):
     path = tempfile.mkdtemp(prefix="json-test-") + "/r"
     sink_report_json(df, path)
     assert sorted(read_report_json(spark, path, REPORT_SCHEMA).collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_raw_csv_to_cleaned_table(spark):
+    from lendwise.operators.cleaning import prepare_eda
+    from lendwise.sources.csv import scan_csv_raw
+
+    # A made-up filing as header CSV: hyphenated names, padded codes, quoted commas.
+    text = (
+        "application_id,action_taken,co-applicant_age,co-applicant_credit_score_type,loan_amount,state_code\n"
+        '1, 1 ,9999,2,"205,000",AZ\n'
+        "2,,35-44,2,205000,AZ\n"
+        "3,3,,10,1e5,NA\n"
+    )
+    path = tempfile.mkdtemp(prefix="raw-csv-") + "/raw.csv"
+    with open(path, "w") as fh:
+        fh.write(text)
+    raw = scan_csv_raw(spark, path).withColumn("application_id", F.col("application_id").cast("long"))
+    out = {r["application_id"]: r for r in prepare_eda(raw).collect()}
+    assert sorted(out) == [1, 3]
+    assert out[1]["loan_approved"] == 1 and out[1]["has_co_applicant"] == 0 and out[1]["loan_amount"] is None
+    assert out[3]["loan_approved"] == 0 and out[3]["has_co_applicant"] == 0 and out[3]["loan_amount"] == 100000.0
+    assert out[3]["state_code"] is None and out[3]["co_applicant_credit_score_type"] == "No_co_applicant"
