@@ -278,8 +278,12 @@ def training_run(spark: SparkSession, data_dir: str, out_dir: str, holdout: int
     leader = board.orderBy("rank").first()["model_id"]
     model = M.fit_model(fit_rows, by_name[leader])
     save_model(model, f"{out_dir}/leader_model")
-    tested = M.score(model, test_rows).select(F.lit(leader).alias("model_id"), F.lit(0).alias("batch_id"),
-                                              F.col(M.SCORE).alias("p"), F.col(C.TARGET).cast("int").alias("y"))
+    # Scored once and written: every test metric below reads the same scores.
+    tested = common.materialize(
+        M.score(model, test_rows).select(F.lit(leader).alias("model_id"), F.lit(0).alias("batch_id"),
+                                         F.col(M.SCORE).alias("p"), F.col(C.TARGET).cast("int").alias("y")),
+        "test_scores",
+    )
     test = V.threshold_metrics(tested, C.DEFAULT_THRESHOLD).select(
         "model_id", F.col("roc_auc").alias("test_auc"), F.col("log_loss").alias("test_logloss"),
         F.col("accuracy").alias("test_accuracy"), F.col("f1").alias("test_f1"),
