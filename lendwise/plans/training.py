@@ -1,9 +1,10 @@
 """Model training jobs over the feature table.
 
 The feature table (written once per run) carries ``split``: 'holdout' rows
-are kept out of every fit and only scored.  Registered queries use a holdout
-of ``QUERY_HOLDOUT`` ids and a reduced search budget; the functions take the
-reference settings (10,000 holdout ids, 20 models, 5 folds) as defaults.
+are kept out of every fit and only scored.  The ``*_query`` functions use a
+holdout of ``QUERY_HOLDOUT`` ids and a reduced search budget; the building
+blocks keep the full settings (10,000 holdout ids, 20 models, 5 folds) as
+defaults.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from lendwise.plans.cleaning import QUERY_HOLDOUT
 from lendwise.session import scratch_path
 from lendwise.sources.tables import read_table
 
-# Reduced search used by the registered queries: one model per family.
+# Reduced search of the query functions: one model per family.
 QUERY_SEARCH = ["glm", "gbm", "forest", "xtrees", "mlp"]
 QUERY_FOLDS = 3
 
@@ -294,6 +295,6 @@ def training_run(spark: SparkSession, data_dir: str, out_dir: str, holdout: int
 
 
 def train_approval_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-to-end training run with the reduced search of the registered queries."""
+    """End-to-end training run with the reduced search of the query functions."""
     return training_run(spark, data_dir, scratch_path(spark, "training_run"), holdout=QUERY_HOLDOUT,
                         max_models=len(QUERY_SEARCH), folds=QUERY_FOLDS)
