@@ -118,7 +118,7 @@ def preview_rows(df: DataFrame, n: int = 5, key: str = C.KEY) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f.name)
         if f.dataType.typeName() == "timestamp":
-            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         as_text.append(F.struct(F.lit(f.name).alias("column"), c.cast("string").alias("value")))
     return ranked.select("position", F.explode(F.array(*as_text)).alias("kv")).select(
         F.col("kv.column").alias("column"), F.col("position"), F.col("kv.value").alias("value")
