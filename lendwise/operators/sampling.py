@@ -75,8 +75,9 @@ def holdout_complement(df: DataFrame, holdout: DataFrame, key: str = C.KEY) -> D
 def sample_cap(df: DataFrame, n: int | None = 300_000, seed: int = 42, key: str = C.KEY) -> DataFrame:
     """All rows when there are at most n, else exactly n rows drawn uniformly.
 
-    Rows are drawn by (draw, key, row position within equal keys), cut at a
-    threshold first so that only about n candidates are ranked.
+    Rows are ranked by (draw of their key, key, remaining columns), after a
+    cut at a draw threshold so that only about n candidates are ranked; the
+    top n is the sample itself, so its size is the parameter's.
     """
     if n is None:
         return df
