@@ -148,6 +148,15 @@ SELECT CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {", ".join(_DATA_ORDERED)} FROM b)) AS BIGINT) AS duplicated_rows FROM b
 """
 
+_TYPES = {c: ("double" if c in NUMERIC_COLUMNS else "int" if c in ("has_co_applicant", "loan_approved") else "string")
+          for c in _DATA_ORDERED}
+_SAME_TYPE_PAIRS = [(a, b) for i, a in enumerate(_DATA_ORDERED) for b in _DATA_ORDERED[i + 1:] if _TYPES[a] == _TYPES[b]]
+
+DUPLICATED_COLUMNS_SQL = f"""WITH {_BATCH},
+p AS ({" UNION ALL ".join(f"SELECT '{a}' AS a, '{b}' AS b, count(*) FILTER (WHERE {a} IS NOT DISTINCT FROM {b}) / count(*) AS share FROM b" for a, b in _SAME_TYPE_PAIRS)})
+SELECT a, b, share, share = 1 AS exact FROM p WHERE share >= 0.95
+"""
+
 CONSTANT_COLUMNS_SQL = f"""WITH {_BATCH},
 lt AS ({" UNION ALL ".join(f"SELECT {i} AS pos, '{c}' AS col, CAST({c} AS VARCHAR) AS value FROM b" for i, c in enumerate(_DATA_ORDERED))}),
 c AS (SELECT pos, col, value, count(*) AS n FROM lt GROUP BY ALL),
