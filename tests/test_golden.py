@@ -122,3 +122,20 @@ def test_apply_threshold_boundary(spark):
     got = [r["predicted_label_custom_threshold"] for r in V.apply_threshold(df).collect()]
     assert got == [1, 0, None]
     assert V.apply_threshold(df).select(F.max("custom_threshold")).first()[0] == 0.65
+
+
+def test_score_drift_self_is_zero_and_shift_is_positive(spark):
+    from lendwise.plans.monitoring import score_drift_by_model
+
+    import datetime
+
+    ts = datetime.datetime(2024, 1, 1)
+    rows = []
+    for batch, shift in ((1, 0.0), (2, 0.0), (3, 0.2)):
+        for i in range(50):
+            rows.append((i, batch, "m", min(1.0, i / 100 + shift), 0.65, ts))
+    log = spark.createDataFrame(rows, "application_id long, batch_id long, model_id string, "
+                                      "predicted_probability_approved double, custom_threshold double, scored_at timestamp")
+    got = {r["batch_id"]: r["score"] for r in score_drift_by_model(log, 1).collect()}
+    assert got[2] == 0.0
+    assert got[3] > 0.1
