@@ -52,3 +52,15 @@ def test_raw_csv_to_cleaned_table(spark):
     assert out[1]["loan_approved"] == 1 and out[1]["has_co_applicant"] == 0 and out[1]["loan_amount"] is None
     assert out[3]["loan_approved"] == 0 and out[3]["has_co_applicant"] == 0 and out[3]["loan_amount"] == 100000.0
     assert out[3]["state_code"] is None and out[3]["co_applicant_credit_score_type"] == "No_co_applicant"
+
+
+def test_csv_schema_inference(spark):
+    from lendwise.sources.csv import scan_csv_pandas_like
+
+    path = tempfile.mkdtemp(prefix="infer-csv-") + "/t.csv"
+    with open(path, "w") as fh:
+        fh.write("a,b,c\n1,01001,NA\n2.5,x,\n,7,3\n")
+    df = scan_csv_pandas_like(spark, path)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["double", "string", "double"]
+    assert sorted(map(tuple, df.collect()), key=str) == sorted(
+        [(1.0, "01001", None), (2.5, "x", None), (None, "7", 3.0)], key=str)
