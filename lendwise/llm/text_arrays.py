@@ -132,7 +132,7 @@ class ChunkMemory:
     hash.  When ``limit`` chunks are held the memory starts anew, which bounds it.
     """
 
-    def __init__(self, work: Callable[[list[str]], list], limit: int = 1_500_000) -> None:
+    def __init__(self, work: Callable[[list[str]], list], limit: int = 800_000) -> None:
         self.work, self.limit = work, limit
         self.clear()
 

@@ -11,6 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lendwise.llm.storage import written
 from lendwise.llm.text_arrays import text_slices
@@ -52,24 +53,28 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
-    def score(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """Score every whole text from 0 to 1.  A null or empty text has no features and gets the intercept's score."""
+    def score(self, docs: DataFrame, text: str = "text", name: str = "score", keep_text: bool = True) -> DataFrame:
+        """Add a score from 0 to 1 for every whole text to the given columns, or to all but the text.
+
+        A null or empty text has no features and gets the intercept's score.
+        """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = self.weights != 0
             for batch in batches:
                 scores = [np.zeros(0)]
-                for first, end, data, offsets in text_slices(batch.column(1)):
+                for first, end, data, offsets in text_slices(batch.column(at)):
                     row, feature = ngram_features(data, offsets, wanted)
                     scores.append(np.bincount(row, weights=self.weights[feature], minlength=end - first))
                 total = np.concatenate(scores) + self.intercept
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(total, -500, 500))))], names=["key", "score"]
-                )
+                columns = [c for i, c in enumerate(batch.columns) if keep_text or i != at]
+                columns.append(pa.array(1 / (1 + np.exp(-np.clip(total, -500, 500)))))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-        kind = docs.schema[key].dataType.simpleString()
-        scored = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, f"key {kind}, score double")
-        return scored.withColumnRenamed("key", key)
+        at = docs.columns.index(text)
+        fields = [f for i, f in enumerate(docs.schema.fields) if keep_text or i != at]
+        schema = StructType([*fields, StructField(name, DoubleType())])
+        return docs.mapInArrow(run, schema)
 
 
 def fit_toxicity(
@@ -143,5 +148,5 @@ def held_out(key: str = "doc_id"):
 def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model fitted on labelled documents that are not held out."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    scored = fit_toxicity(docs, labels.filter(~held_out())).score(docs)
+    scored = fit_toxicity(docs, labels.filter(~held_out())).score(docs.select("doc_id", "text"), keep_text=False)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
