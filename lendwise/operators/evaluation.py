@@ -73,13 +73,13 @@ def auc_from_curve(cur: DataFrame, group: Sequence[str]) -> DataFrame:
     return cur.groupBy(*g).agg(
         F.first("tot_pos").alias("tot_pos"),
         F.first("tot_neg").alias("tot_neg"),
-        F.sum(F.col("neg") * (F.lit(2) * F.col("tp") - F.col("pos"))).alias("_area2"),
+        F.sum(F.col("neg").cast("decimal(19,0)") * (F.lit(2) * F.col("tp") - F.col("pos")).cast("decimal(19,0)")).alias("_area2"),
     ).select(
         *g,
         "tot_pos",
         "tot_neg",
         F.when((F.col("tot_pos") > 0) & (F.col("tot_neg") > 0),
-               F.col("_area2") / F.lit(2.0) / (F.col("tot_pos") * F.col("tot_neg")).cast("double")).alias("roc_auc"),
+               F.col("_area2").cast("double") / F.lit(2.0) / (F.col("tot_pos").cast("double") * F.col("tot_neg").cast("double"))).alias("roc_auc"),
     )
 
 
@@ -142,9 +142,10 @@ def best_threshold_metrics(cur: DataFrame, group: Sequence[str] = ("model_id",))
 
 
 def confusion_at_max_f1(cur: DataFrame, group: Sequence[str] = ("model_id",)) -> DataFrame:
-    """2x2 counts and per-class error at the F1-maximising threshold."""
+    """2x2 counts and per-class error at the F1-maximising threshold; the highest score where no F1 exists."""
     g = list(group)
-    best = small_table(best_threshold_metrics(cur, g).select(*g, F.col("max_f1_threshold").alias("t")))
+    f1 = _best("f1")
+    best = small_table(point_metrics(cur).groupBy(*g).agg(F.coalesce(f1["t"], F.max("p")).alias("t")))
     at = null_safe_join(cur, best, g).filter(F.col("p") == F.col("t"))
     tp, fp, P, N = F.col("tp"), F.col("fp"), F.col("tot_pos"), F.col("tot_neg")
     rows = F.array(

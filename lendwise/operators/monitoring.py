@@ -72,8 +72,9 @@ def monitored_columns(ref: DataFrame, cur: DataFrame, numeric: Sequence[str] = C
     return num, cat
 
 
-def column_kinds(df: DataFrame, ids: Sequence[str] = C.BATCH_ID_COLUMNS) -> DataFrame:
-    num, cat = column_roles(df, ids)
+def column_kinds(df: DataFrame, ids: Sequence[str] = C.BATCH_ID_COLUMNS,
+                 int_categorical: Sequence[str] = C.INT_CATEGORICAL) -> DataFrame:
+    num, cat = column_roles(df, ids, int_categorical)
     cols = data_columns(df, ids)
     counts = df.agg(F.count(F.lit(1)).alias("rows"))
     metrics = [

@@ -47,9 +47,16 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Rows and newest file of the filed records: it changes when filings are added, replaced or removed."""
+    files = read_table(spark, data_dir, "loan_applications")
+    newest = F.max("_metadata.file_modification_time")
+    return tuple(files.agg(F.count("*"), newest, F.sum(F.xxhash64("_metadata.file_path").cast("decimal(38,0)"))).first())
+
+
 def _memo(spark: SparkSession, key: tuple, build) -> DataFrame:
-    """One written copy of a stage per application, session and input folder."""
-    full = (spark.sparkContext.applicationId, id(spark)) + key
+    """One written copy of a stage per application, session and state of the input files."""
+    full = (spark.sparkContext.applicationId, id(spark), input_state(spark, key[1])) + key
     hit = _STAGES.get(full)
     if hit is None or hit.sparkSession is not spark:
         hit = _STAGES[full] = build()
@@ -65,7 +72,7 @@ def raw_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eda_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned, labelled table of decided applications (written once per run)."""
+    """The cleaned, labelled table of decided applications (written once for each state of the input)."""
     return _memo(
         spark,
         ("eda", data_dir),
@@ -74,7 +81,7 @@ def eda_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows eligible for modelling (written once per run)."""
+    """Rows eligible for modelling (written once for each state of the input)."""
     return _memo(
         spark,
         ("model_clean", data_dir),

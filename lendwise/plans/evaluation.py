@@ -292,8 +292,9 @@ def leaderboard(s: DataFrame, catalog: DataFrame, top: int = 10) -> DataFrame:
     cur = V.curve(s, g)
     auc = V.auc_from_curve(cur, g).select("model_id", F.col("roc_auc").alias("auc"))
     pr = V.pr_auc_from_curve(cur, g).select("model_id", F.col("pr_auc").alias("aucpr"))
-    conf = V.confusion_at_max_f1(cur, g).groupBy("model_id").agg(F.avg("error").alias("mean_per_class_error"))
-    conf = conf.select("model_id", F.when(F.col("mean_per_class_error").isNotNull(), F.col("mean_per_class_error")).alias("mean_per_class_error"))
+    conf = V.confusion_at_max_f1(cur, g).groupBy("model_id").agg(
+        F.when(F.count("error") == 2, F.avg("error")).alias("mean_per_class_error")  # null where a class has no rows
+    )
     losses = V.probability_losses(s).select("model_id", F.col("log_loss").alias("logloss"), "rmse", "mse")
     fam = catalog.select("model_id", "family").dropDuplicates(["model_id"])
     allm = auc.join(losses, "model_id").join(pr, "model_id").join(conf, "model_id", "left").join(F.broadcast(fam), "model_id", "left")

@@ -390,9 +390,10 @@ def swap_drift_demo_query(spark: SparkSession, data_dir: str, batch_id: int | No
 def baseline_summary(batch: DataFrame) -> DataFrame:
     """Data summary of one scored upload as a long table (metric, column, key, value)."""
     cols = D.data_columns(batch)
-    num, cat = D.column_roles(batch, int_categorical=C.INT_CATEGORICAL + [C.PREDICTED_LABEL])
+    codes = C.INT_CATEGORICAL + [C.PREDICTED_LABEL]
+    num, cat = D.column_roles(batch, int_categorical=codes)
     parts = [
-        D.column_kinds(batch).select(F.lit("column_kinds").alias("metric"), F.lit(None).cast("string").alias("column"),
+        D.column_kinds(batch, int_categorical=codes).select(F.lit("column_kinds").alias("metric"), F.lit(None).cast("string").alias("column"),
                                      F.col("metric").alias("key"), F.col("value").cast("double").alias("value")),
     ]
     prof = D.numeric_profile(batch, num)

@@ -42,7 +42,6 @@ def run_monitor_stream(spark: SparkSession, source: str, log: DataFrame, root: s
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    mon.finish()
     return mon.result().select("batch_id", "column", "kind", "score", "drifted")
 
 

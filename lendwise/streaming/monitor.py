@@ -3,11 +3,11 @@
 Upload rows arrive as a stream.  Each micro-batch is first staged to a
 Parquet folder keyed by its epoch (rewriting an epoch after a retry gives the
 same files), so what has arrived survives restarts without in-memory state.
-The first upload seen fixes the reference; it is stored once and never
-replaced.  An upload is complete once a later upload time has been seen, or
-when the input ends; each complete upload gets its drift report, written
-into its own partition of the report table, so a repeated report overwrites
-itself instead of duplicating rows.
+The earliest upload of the first trigger is the reference, and stays it.  Rows
+of one upload may arrive over several triggers: each trigger reports every
+upload that it brought rows of again, from all rows staged so far, and every
+upload if it brought rows of the reference.  A report is written into its own
+partition of the report table, so a repeated one replaces itself.
 """
 
 from __future__ import annotations
@@ -31,15 +31,12 @@ class BatchMonitor:
     """foreachBatch handler that keeps the reference and writes one drift report per upload.
 
     Staged rows are partitioned by upload id, so each step reads only the
-    uploads it works on; a small upload index (id, upload time) records what
-    has arrived and a done index records which reports exist.
+    uploads it works on.
     """
 
     def __init__(self, spark: SparkSession, root: str, score_rows, report_batches):
         self.spark = spark
         self.staging = f"{root}/staging"
-        self.index = f"{root}/uploads"
-        self.done = f"{root}/done"
         self.reference = f"{root}/reference"
         self.reports = f"{root}/reports"
         # score_rows(rows) -> scored rows; report_batches(scored, ref_id) -> per-batch report rows
@@ -53,48 +50,30 @@ class BatchMonitor:
         ref = self._read(self.reference)
         return None if ref is None else int(ref.select("batch_id").first()["batch_id"])
 
-    def staged(self, ids: list[int]) -> DataFrame:
-        """Rows of the given uploads; the filter prunes the staging partitions."""
-        return self.spark.read.parquet(self.staging).filter(F.col("batch_id").isin(ids)).drop("epoch")
+    def staged(self, uploads: DataFrame) -> DataFrame:
+        """All rows of the given uploads that have arrived; the join prunes the staging partitions."""
+        return self.spark.read.parquet(self.staging).join(uploads.select("batch_id").distinct(), "batch_id", "left_semi").drop("epoch")
 
     def process(self, df: DataFrame, epoch_id: int) -> None:
+        if df.isEmpty():
+            return
         rows = df.withColumn("epoch", F.lit(epoch_id))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "epoch").parquet(self.staging))
-        arrived = df.groupBy("batch_id").agg(F.min("uploaded_at").alias("uploaded_at"))
-        arrived.write.mode("overwrite").parquet(f"{self.index}/epoch={epoch_id}")
-        index = self.spark.read.parquet(self.index).groupBy("batch_id").agg(F.min("uploaded_at").alias("uploaded_at"))
-        if self.reference_id() is None:
-            ref_id = D.earliest_batch(index)
-            self.staged([ref_id]).write.mode("overwrite").parquet(self.reference)
-        latest = index.agg(F.max("uploaded_at").alias("t")).first()["t"]
-        self._report(index.filter(F.col("uploaded_at") < F.lit(latest)), epoch_id)
-
-    def finish(self) -> None:
-        """End of input: every staged upload is complete."""
-        index = self._read(self.index)
-        if index is not None:
-            self._report(index.select("batch_id").distinct(), -1)
-
-    def _report(self, candidates: DataFrame, epoch_id: int) -> None:
+        touched = df.select("batch_id").distinct()
         ref_id = self.reference_id()
         if ref_id is None:
+            ref_id = D.earliest_batch(df)
+        if not touched.filter(F.col("batch_id") == ref_id).isEmpty():
+            self.staged(touched.filter(F.col("batch_id") == ref_id)).write.mode("overwrite").parquet(self.reference)
+            touched = self.spark.read.parquet(self.staging).select("batch_id").distinct()
+        others = touched.filter(F.col("batch_id") != ref_id)
+        if others.isEmpty():
             return
-        todo = candidates.select("batch_id").distinct().filter(F.col("batch_id") != F.lit(ref_id))
-        done = self._read(self.done)
-        if done is not None:
-            todo = todo.join(done.select("batch_id"), "batch_id", "left_anti")
-        # Uploads completed since the last trigger: a short list of ids.
-        ids = [int(r["batch_id"]) for r in todo.collect()]
-        if not ids:
-            return
-        reference = self.spark.read.parquet(self.reference)
-        scored = self.score_rows(reference.unionByName(self.staged(ids)))
+        scored = self.score_rows(self.spark.read.parquet(self.reference).unionByName(self.staged(others)))
         report = self.report_batches(scored, ref_id)
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.reports))
-        tag = "final" if epoch_id < 0 else str(epoch_id)
-        self.spark.createDataFrame([(i,) for i in ids], "batch_id long").write.mode("overwrite").parquet(f"{self.done}/epoch={tag}")
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.reports)

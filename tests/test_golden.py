@@ -139,3 +139,26 @@ def test_score_drift_self_is_zero_and_shift_is_positive(spark):
     got = {r["batch_id"]: r["score"] for r in score_drift_by_model(log, 1).collect()}
     assert got[2] == 0.0
     assert got[3] > 0.1
+
+
+def test_new_filings_reach_the_cleaned_table(spark, sf001, tmp_path):
+    from lendwise.plans import common
+
+    raw = spark.read.parquet(f"{sf001}/loan_applications.parquet")
+    path = f"{tmp_path}/loan_applications.parquet"
+    half = F.abs(F.hash("application_id")) % 2
+    raw.filter(half == 0).write.parquet(path)
+    before = common.eda_table(spark, str(tmp_path)).count()
+    raw.filter(half == 1).write.mode("append").parquet(path)
+    assert before < common.eda_table(spark, str(tmp_path)).count() == common.eda_table(spark, sf001).count()
+
+
+def test_curves_of_billions_of_rows_and_of_one_class(spark):
+    from lendwise.operators import evaluation as V
+
+    n = 4_000_000_000
+    points = [("a", 0.9, n, 0, n, 0, n, n), ("a", 0.1, 0, n, n, n, n, n), ("b", 0.5, 0, 3, 0, 3, 0, 3)]
+    names = "model_id string, p double, pos bigint, neg bigint, tp bigint, fp bigint, tot_pos bigint, tot_neg bigint"
+    cur = spark.createDataFrame(points, names)
+    assert {r.model_id: r.roc_auc for r in V.auc_from_curve(cur, ["model_id"]).collect()} == {"a": 1.0, "b": None}
+    assert V.confusion_at_max_f1(cur).filter("model_id = 'b'").count() == 2

@@ -60,3 +60,20 @@ def test_summary_stream_resumes(spark, sf001):
     final = streams.run_summary_stream(spark, src, uploads, f"{root}/state", max_files_per_trigger=1)
     want = evaluation.prediction_summary(log, uploads)
     assert as_bag(final.select(*want.columns).collect(), 9) == as_bag(want.collect(), 9)
+
+
+def test_monitor_stream_of_uploads_split_over_files_equals_batch_job(spark, sf001):
+    """Every upload, the reference too, arrives over several triggers and a restart."""
+    from lendwise.plans import monitoring as PM, streams
+
+    uploads = spark.read.parquet(f"{sf001}/scoring_batches.parquet")
+    log = spark.read.parquet(f"{sf001}/prediction_log.parquet")
+    want = PM.monitor_batch_query(spark, sf001)
+    root = tempfile.mkdtemp(prefix="monitor-test-")
+    src = f"{root}/incoming"
+    parts = uploads.withColumn("_drop", F.abs(F.hash("application_id")) % 3)
+    for stop in ([0, 1], [2]):
+        for d in stop:
+            parts.filter(F.col("_drop") == d).drop("_drop").coalesce(1).write.mode("append").parquet(src)
+        got = streams.run_monitor_stream(spark, src, log, f"{root}/state", max_files_per_trigger=1)
+    assert as_bag(got.select(*want.columns).collect(), 9) == as_bag(want.collect(), 9)
