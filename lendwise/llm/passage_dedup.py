@@ -55,15 +55,12 @@ def repeated_filter(docs: DataFrame, hashes_of: Callable) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in text_slices(batch.column(1)):
+            for _, _, data, offsets in text_slices(batch.column(0)):
                 row, h = hashes_of(data, offsets)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(h.view(np.int64)), batch.column(0).slice(first, end - first).take(pa.array(row))], names=["hash", "key"]
-                )
+                _, once = np.unique(h ^ mixed(row.astype(np.uint64) + np.uint64(1)), return_index=True)  # once for each document
+                yield pa.RecordBatch.from_arrays([pa.array(h[once].view(np.int64))], names=["hash"])
 
-    kind = docs.schema["key"].dataType.simpleString()
-    found = docs.select("key", "text").mapInArrow(run, f"hash bigint, key {kind}")
-    found = found.groupBy("hash").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
+    found = docs.select("text").mapInArrow(run, "hash bigint").groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1")
     spot = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
     slots = found.select(F.shiftright(spot, 6).alias("slot"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
     table = slots.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most FILTER_BITS / 64 rows
