@@ -58,7 +58,8 @@ def repeated_filter(docs: DataFrame, hashes_of: Callable) -> np.ndarray:
             for _, _, data, offsets in text_slices(batch.column(0)):
                 row, h = hashes_of(data, offsets)
                 _, once = np.unique(h ^ mixed(row.astype(np.uint64) + np.uint64(1)), return_index=True)  # once for each document
-                yield pa.RecordBatch.from_arrays([pa.array(h[once].view(np.int64))], names=["hash"])
+                short = h[once] & np.uint64((1 << 40) - 1)  # enough for a filter, and smaller to send
+                yield pa.RecordBatch.from_arrays([pa.array(short.view(np.int64))], names=["hash"])
 
     found = docs.select("text").mapInArrow(run, "hash bigint").groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1")
     spot = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
@@ -166,14 +167,14 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
                         batch.column(1).slice(first, end - first).take(place),
                         pa.array(at[head] - bounds[row[head]]),
                         pa.array(anchor[head].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array((flat >> np.uint64(32)).astype(np.uint32).view(np.int32))),
                     ],
                     names=["key", "version", "start", "anchor", "words"],
                 )
 
     kind = docs.schema["key"].dataType.simpleString()
     return docs.select("key", "version", "text").mapInArrow(
-        run, f"key {kind}, version bigint, start bigint, anchor bigint, words array<bigint>"
+        run, f"key {kind}, version bigint, start bigint, anchor bigint, words array<int>"
     )
 
 
@@ -217,16 +218,18 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, key: str = "doc_id
     Two bit filters of fixed size leave only windows that several documents
     have.  These are cut into runs with one anchor, so equal windows meet in one
     reference shard, however the texts around them differ.  Each shard's suffix
-    automaton tells the first document of every window.  A null or empty text
+    automaton tells the first document of every window.  Words are compared by
+    32-bit hashes, so two windows that differ in one word are taken for equal
+    once in four billion such pairs.  A null or empty text
     has no words.  Rows with equal keys do not remove from each other, and rows
     without a key are neither compared nor changed.
     """
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     runs = repeated_runs(rows.filter("key is not null"), window).withColumn("run", F.xxhash64("words"))
-    runs = written(runs, "repeated-runs")
+    places_of_runs = written(runs.select("key", "version", "start", "run"), "repeated-runs")
     firsts = written(first_documents(runs, window), "first-documents")
     places = F.filter(F.transform("firsts", lambda k, i: F.when(k < F.col("key"), F.col("start") + i)), lambda i: i.isNotNull())
-    hits = runs.select("key", "version", "start", "run").join(firsts, "run").select("key", "version", places.alias("places")).filter(F.size("places") > 0)
+    hits = places_of_runs.join(firsts, "run").select("key", "version", places.alias("places")).filter(F.size("places") > 0)
     hits = hits.groupBy("key", "version").agg(F.flatten(F.collect_set("places")).alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
