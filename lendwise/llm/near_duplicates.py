@@ -13,9 +13,12 @@ from lendwise.llm.storage import written
 from lendwise.llm.text_arrays import expand, mixed, span_hashes, text_slices, word_spans
 from lendwise.sources.tables import read_table
 
-#: A sketch has BANDS x ROWS bins.  Two texts of similarity 0.85 share no band about once in 10**8 pairs.
+#: The first BANDS x ROWS bins make the bands.  Two texts of similarity 0.85 share no band about once in 10**8 pairs.
 BANDS, ROWS = 32, 5
-BINS = BANDS * ROWS
+#: All bins together estimate a similarity to within about 0.013.
+BINS = 1024
+#: Sketches in memory at one time.
+BLOCK = 2048
 SHINGLE = 5
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 _STEPS = np.uint64(0x9E3779B97F4A7C15) * np.arange(2 * BINS + 1, dtype=np.uint64)
@@ -53,8 +56,9 @@ def similarity_sketches(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     hash of the first round that reaches it.  After BINS rounds, round BINS + i
     sends all elements to bin i, so every bin of a set that is not empty fills.
     """
-    rows = len(bounds) - 1
-    sketch = np.full(rows * BINS, np.iinfo(np.uint64).max, dtype=np.uint64)
+    rows, unset = len(bounds) - 1, np.iinfo(np.uint64).max
+    sketch = np.full(rows * BINS, unset, dtype=np.uint64)
+    missing = np.full(rows, BINS)
     row = np.repeat(np.arange(rows), np.diff(bounds))
     elements = sets
     for turn in range(2 * BINS):
@@ -63,14 +67,30 @@ def similarity_sketches(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         h = mixed(elements + _STEPS[turn + 1])
         spot = (h % np.uint64(BINS)).astype(np.int64) if turn < BINS else np.full(len(h), turn - BINS)
         spot += row * BINS
-        open_bins = sketch == np.iinfo(np.uint64).max
-        hit = open_bins[spot]
-        np.minimum.at(sketch, spot[hit], h[hit])
-        unfilled = (sketch.reshape(rows, BINS) == np.iinfo(np.uint64).max).any(axis=1)[row]
-        elements, row = elements[unfilled], row[unfilled]
+        hit = sketch[spot] == unset
+        spot = spot[hit]
+        np.minimum.at(sketch, spot, h[hit])
+        missing -= np.bincount(np.unique(spot) // BINS, minlength=rows)
+        unfilled = missing[row] > 0
+        if not unfilled.all():
+            elements, row = elements[unfilled], row[unfilled]
     return sketch.reshape(rows, BINS)
 
 
+def bands_and_bits(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each sketch's bands, and two bits of each of its bins.
+
+    A bin's number follows from its hash, so the bits are taken after mixing anew.
+    """
+    bands, bits = [], []
+    for first in range(0, len(bounds) - 1, BLOCK):
+        part = bounds[first : first + BLOCK + 1]
+        values = mixed(similarity_sketches(sets[part[0] : part[-1]], part - part[0]) + _STEPS[1 : BINS + 1])
+        bands.append(mixed(values[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS).sum(axis=2, dtype=np.uint64)))
+        bits.append(((values & np.uint64(3)).reshape(-1, BINS // 32, 32) << (2 * np.arange(32, dtype=np.uint64))).sum(axis=2, dtype=np.uint64))
+    return np.concatenate(bands), np.concatenate(bits)
+
+
 def as_lists(values: np.ndarray) -> pa.Array:
     """A two-dimensional array as a column of lists."""
     flat = pa.array(np.ascontiguousarray(values).reshape(-1).view(np.int64))
@@ -84,12 +104,10 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(1)):
                 sets, bounds = shingle_sets(data, offsets)
-                sketch = similarity_sketches(sets, bounds)
+                bands, bits = bands_and_bits(sets, bounds)
                 sums = np.zeros((len(sets) + 1, 2), dtype=np.uint64)
                 np.cumsum(np.stack([mixed(sets), mixed(sets ^ _STEPS[1])], axis=1), axis=0, out=sums[1:])
                 whole = sums[bounds[1:]] - sums[bounds[:-1]]
-                bands = mixed(mixed(sketch + _STEPS[1 : BINS + 1]).reshape(-1, BANDS, ROWS).sum(axis=2, dtype=np.uint64))
-                bits = ((sketch & np.uint64(3)).reshape(-1, BINS // 32, 32) << (2 * np.arange(32, dtype=np.uint64))).sum(axis=2, dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first), pa.array(np.diff(bounds)), as_lists(whole), as_lists(bands), as_lists(bits)],
                     names=["key", "n_shingles", "whole", "bands", "bits"],
@@ -138,13 +156,14 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def agreement(one: str, two: str) -> Column:
-    """Bins whose two stored bits are equal in both sketches."""
+def agree(one: str, two: str, bins: int, share: float) -> Column:
+    """Whether so many of the first bins have equal bits as a similarity of ``share`` gives, less five standard deviations."""
+    expected = share + (1 - share) / 4
     differing = F.lit(0)
-    for k in range(BINS // 32):
+    for k in range(bins // 32):
         x = F.col(one)[k].bitwiseXOR(F.col(two)[k])
         differing += F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-    return F.lit(BINS) - differing
+    return differing <= bins * (1 - expected) + 5 * (bins * expected * (1 - expected)) ** 0.5
 
 
 def find_links(nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -170,18 +189,21 @@ def find_links(nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     placed = written(placed, "placed-members")
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
-    apart = placed.join(largest.filter("parts > 1").drop("parts"), "band").join(nodes.select("node", "n_shingles", "bits"), "node")
+    apart = placed.join(largest.filter("parts > 1").drop("parts"), "band").join(nodes.select("node", "n_shingles", "bands", "bits"), "node")
     apart = written(apart, "apart-members")
     start = apart.filter("component <> largest").select(
-        "band", F.col("node").alias("a"), F.col("component").alias("component_a"), F.col("n_shingles").alias("n_a"), F.col("bits").alias("bits_a")
+        "band", "largest", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "n_shingles", "bands", "bits")]
     )
-    other = apart.select("band", F.col("node").alias("b"), F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"), F.col("bits").alias("bits_b"))
-    share = percent / 100
-    expected = share + (1 - share) / 4
-    enough = BINS * expected - 5 * (BINS * expected * (1 - expected)) ** 0.5
-    alike = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (agreement("bits_a", "bits_b") >= enough)
-    rest = start.join(other, (start.band == other.band) & (F.col("component_a") != F.col("component_b")) & alike)
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    other = apart.select(F.col("band").alias("band_b"), *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "n_shingles", "bands", "bits")])
+    # Two sets that both start comparisons in a band meet there once.
+    alike = (F.col("component_b") == F.col("largest")) | (F.col("node_a") < F.col("node_b"))
+    alike &= 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
+    for bins in (BINS // 8, BINS):  # a part of the sketch settles most pairs
+        alike &= agree("bits_a", "bits_b", bins, percent / 100)
+    # Of all bands that two sets share, only the least one makes the pair.
+    alike &= F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")
+    rest = start.join(other, (F.col("band") == F.col("band_b")) & (F.col("component_a") != F.col("component_b")) & alike)
+    rest = rest.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
     more = written(verified(rest, texts, percent), "links")
     if more.isEmpty():
         return found
