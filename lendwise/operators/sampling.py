@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from lendwise import columns as C
 from lendwise.functions.numeric import uniform_hash
 
-# The chosen ids of an exact sample are joined back by broadcast when there
-# are at most this many; beyond it the join is left to the planner.
-BROADCAST_IDS_LIMIT = 2_000_000
+DEFAULT_HOLDOUT = 10_000
 
 
 def draw(df: DataFrame, seed: int, purpose: str, key: str = C.KEY) -> DataFrame:
@@ -50,10 +48,9 @@ def sample_ids_exact(df: DataFrame, n: int, seed: int = 42, purpose: str = "hold
     return cand.orderBy("_u", key).limit(n).select(key)
 
 
-def mark_sample(df: DataFrame, ids: DataFrame, n: int, column: str, inside: str, outside: str, key: str = C.KEY) -> DataFrame:
+def mark_sample(df: DataFrame, ids: DataFrame, column: str, inside: str, outside: str, key: str = C.KEY) -> DataFrame:
     """Tag each row by whether its key is among ``ids``."""
-    small = F.broadcast(ids) if n <= BROADCAST_IDS_LIMIT else ids
-    hit = small.select(F.col(key), F.lit(True).alias("_hit"))
+    hit = ids.select(F.col(key), F.lit(True).alias("_hit"))
     return (
         df.join(hit, key, "left")
         .withColumn(column, F.when(F.col("_hit"), F.lit(inside)).otherwise(F.lit(outside)))
@@ -61,15 +58,15 @@ def mark_sample(df: DataFrame, ids: DataFrame, n: int, column: str, inside: str,
     )
 
 
-def holdout_split(df: DataFrame, n: int = 10_000, seed: int = 42, key: str = C.KEY) -> DataFrame:
-    """Add ``split``: 'holdout' for every row of exactly n drawn keys, else 'train'."""
-    ids = sample_ids_exact(df, n, seed, "holdout", key)
-    return mark_sample(df, ids, n, "split", "holdout", "train", key)
-
+def holdout_split(df: DataFrame, n: int | None = None, seed: int = 42, key: str = C.KEY) -> DataFrame:
+    """Add ``split``: 'holdout' for every row of exactly n drawn keys, else 'train'.
 
-def holdout_complement(df: DataFrame, holdout: DataFrame, key: str = C.KEY) -> DataFrame:
-    """Rows whose key is not in the holdout, by identity rather than by value."""
-    return df.join(holdout.select(key).distinct(), key, "left_anti")
+    Without n, 10,000 keys are drawn, but at most a fifth of all distinct keys.
+    """
+    if n is None:
+        n = min(DEFAULT_HOLDOUT, df.select(key).distinct().count() // 5)
+    ids = sample_ids_exact(df, n, seed, "holdout", key)
+    return mark_sample(df, ids, "split", "holdout", "train", key)
 
 
 def sample_cap(df: DataFrame, n: int | None = 300_000, seed: int = 42, key: str = C.KEY) -> DataFrame:

@@ -18,8 +18,6 @@ from lendwise.operators import cleaning, features, sampling
 from lendwise.session import scratch_path
 from lendwise.sources.tables import read_table
 
-# The holdout size of the reference workflow.
-DEFAULT_HOLDOUT = 10_000
 SEED = 42
 
 _STAGES: dict[tuple, DataFrame] = {}
@@ -98,8 +96,8 @@ FEATURE_COLUMNS_ORDER = (
 )
 
 
-def features_table(spark: SparkSession, data_dir: str, n: int = DEFAULT_HOLDOUT, seed: int = SEED) -> DataFrame:
-    """Model features with a ``split`` column: exactly n holdout ids, the rest train."""
+def features_table(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = SEED) -> DataFrame:
+    """Model features with a ``split`` column: exactly n holdout ids (by default as in ``holdout_split``), the rest train."""
 
     def build() -> DataFrame:
         clean = model_clean_table(spark, data_dir)
@@ -110,11 +108,11 @@ def features_table(spark: SparkSession, data_dir: str, n: int = DEFAULT_HOLDOUT,
     return _memo(spark, ("features", data_dir, n, seed), build)
 
 
-def train_rows(spark: SparkSession, data_dir: str, n: int = DEFAULT_HOLDOUT, seed: int = SEED) -> DataFrame:
+def train_rows(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = SEED) -> DataFrame:
     return features_table(spark, data_dir, n, seed).filter(F.col("split") == "train")
 
 
-def holdout_rows(spark: SparkSession, data_dir: str, n: int = DEFAULT_HOLDOUT, seed: int = SEED) -> DataFrame:
+def holdout_rows(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = SEED) -> DataFrame:
     return features_table(spark, data_dir, n, seed).filter(F.col("split") == "holdout")
 
 

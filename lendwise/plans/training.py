@@ -1,10 +1,9 @@
 """Model training jobs over the feature table.
 
 The feature table (written once per run) carries ``split``: 'holdout' rows
-are kept out of every fit and only scored.  The ``*_query`` functions use a
-holdout of ``QUERY_HOLDOUT`` ids and a reduced search budget; the building
-blocks keep the full settings (10,000 holdout ids, 20 models, 5 folds) as
-defaults.
+are kept out of every fit and only scored.  The searches of the ``*_query``
+functions have a reduced budget; the building blocks keep the full settings
+(20 models, 5 folds) as defaults.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from lendwise.operators import modeling as M
 from lendwise.operators import sampling
 from lendwise.operators.cumulative import small_table
 from lendwise.plans import common
-from lendwise.plans.cleaning import QUERY_HOLDOUT
 from lendwise.session import scratch_path
 from lendwise.sources.tables import read_table
 
@@ -29,7 +27,7 @@ QUERY_FOLDS = 3
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.features_table(spark, data_dir, QUERY_HOLDOUT)
+    return common.features_table(spark, data_dir)
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +146,8 @@ def model_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stacking
 
-STACK_BASES = ["glm", "gbm", "forest", "xtrees"]
+# Two boosted models, so that the best of each family are fewer than all.
+STACK_BASES = [*(M.DEFAULT_SPECS[n] for n in ("glm", "gbm", "forest", "xtrees")), M.ModelSpec("gbm_shallow", "boosted_trees", {"maxDepth": 3})]
 
 
 def stacked_ensemble(train: DataFrame, holdout: DataFrame, specs: list[M.ModelSpec], k: int = 5) -> DataFrame:
@@ -195,8 +194,7 @@ def _approval_probability(df: DataFrame):
 
 def stacked_ensemble_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacks over the linear, boosted, forest and randomised-forest base models."""
-    specs = [M.ModelSpec(n, M.DEFAULT_SPECS[n].family) for n in STACK_BASES]
-    return stacked_ensemble(_train(spark, data_dir), _holdout(spark, data_dir), specs, QUERY_FOLDS)
+    return stacked_ensemble(_train(spark, data_dir), _holdout(spark, data_dir), STACK_BASES)
 
 
 # --------------------------------------------------------------- persistence
@@ -262,7 +260,7 @@ def train_test_split_query(spark: SparkSession, data_dir: str, ratio: float = 0.
 # --------------------------------------------------------------- end to end
 
 
-def training_run(spark: SparkSession, data_dir: str, out_dir: str, holdout: int = common.DEFAULT_HOLDOUT,
+def training_run(spark: SparkSession, data_dir: str, out_dir: str, holdout: int | None = None,
                  cap: int | None = 300_000, max_models: int = 20, folds: int = 5, ratio: float = 0.8) -> DataFrame:
     """Clean, filter, derive features, search models with cross-validation, rank them,
     evaluate the leader on a test split and save it.  Returns the leaderboard with the
@@ -296,5 +294,5 @@ def training_run(spark: SparkSession, data_dir: str, out_dir: str, holdout: int
 
 def train_approval_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end training run with the reduced search of the query functions."""
-    return training_run(spark, data_dir, scratch_path(spark, "training_run"), holdout=QUERY_HOLDOUT,
+    return training_run(spark, data_dir, scratch_path(spark, "training_run"),
                         max_models=len(QUERY_SEARCH), folds=QUERY_FOLDS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendwise.operators import evaluation as V
 from lendwise.operators import modeling as M
-from lendwise.plans import common
+from lendwise.plans import common, training
 from lendwise.session import scratch_path
 
 
@@ -53,3 +53,16 @@ def test_linear_model_roundtrip_and_quality(spark, sf001):
     c = M.score(model, hold.drop("loan_approved")).select("application_id", "probability_approved").orderBy(
         "application_id", "probability_approved").collect()
     assert a == c
+
+
+def test_stacks_reach_their_best_member(spark, sf001):
+    hold, train = common.holdout_rows(spark, sf001), common.train_rows(spark, sf001)
+    stacked = common.materialize(training.stacked_ensemble_query(spark, sf001), "stacked")
+    best = _auc(M.score(M.fit_model(train, M.DEFAULT_SPECS["gbm"]), hold))
+    scores = {}
+    for stack in ("all", "best_of_family"):
+        part = stacked.filter(F.col("stack") == stack)
+        assert part.count() == hold.count()
+        assert _auc(part, "probability") >= max(0.75, best - 0.02)
+        scores[stack] = sorted(map(tuple, part.select("application_id", "probability").collect()))
+    assert scores["all"] != scores["best_of_family"]

@@ -23,7 +23,7 @@ def test_prepare_features_holdout(spark, sf001):
     clean = common.model_clean_table(spark, sf001)
     assert feats.count() == clean.count()
     hold_ids = feats.filter("split = 'holdout'").select("application_id").distinct().count()
-    assert hold_ids == cleaning.QUERY_HOLDOUT
+    assert hold_ids == min(10_000, clean.select("application_id").distinct().count() // 5)
     both = feats.groupBy("application_id").agg(F.countDistinct("split").alias("k")).filter("k > 1").count()
     assert both == 0
 
@@ -83,7 +83,7 @@ def test_duplicated_columns_brute_force(spark):
 
 def test_cross_validate_quality_and_folds(spark, sf001):
     oof = training.cross_validate_query(spark, sf001)
-    train = common.train_rows(spark, sf001, cleaning.QUERY_HOLDOUT)
+    train = common.train_rows(spark, sf001)
     assert oof.count() == train.count()
     n_ids = train.select("application_id").distinct().count()
     for r in oof.select("application_id", "fold").distinct().groupBy("fold").count().collect():
@@ -97,7 +97,7 @@ def test_score_batch_quality(spark, sf001):
     assert scored.count() == uploads.count()
     assert _auc(scored.filter("loan_approved IS NOT NULL"), "predicted_probability_approved") >= 0.70
     ref = D.earliest_batch(uploads)
-    share = common.train_rows(spark, sf001, cleaning.QUERY_HOLDOUT).agg(F.avg("loan_approved")).first()[0]
+    share = common.train_rows(spark, sf001).agg(F.avg("loan_approved")).first()[0]
     mean = scored.filter(F.col("batch_id") == ref).agg(F.avg("predicted_probability_approved")).first()[0]
     assert abs(mean - share) <= 0.05
 
