@@ -32,10 +32,6 @@ def null_if_in(c: Column, values: Iterable[str]) -> Column:
     return F.when(~c.isin(vals), c)
 
 
-def blank_to_null(c: Column) -> Column:
-    return F.when(c != F.lit(""), c)
-
-
 def plain_number(c: Column) -> Column:
     """Parse text as a double only when it is a plain decimal number."""
     return F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))

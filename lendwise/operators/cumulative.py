@@ -1,4 +1,4 @@
-"""Exact running totals and exact percentiles that stay distributed.
+"""Exact running totals, percentiles and as-of lookups that stay distributed.
 
 Curves (ROC, precision-recall, threshold sweeps), earth mover's distances and
 exact percentiles all need sums in value order over nearly unique values.  A
@@ -6,12 +6,13 @@ window partitioned only by model or column would put every value of the group
 on one task; a global sort would funnel through one reducer.  Instead:
 
 1. take one row per (group, distinct value) — a partial aggregate;
-2. cut each group's values into range buckets at approximate quantiles;
-3. run the ordered window inside each (group, bucket);
-4. add the totals of all earlier buckets, computed on the tiny
-   (group, bucket) table.
+2. deal the rows by range of (group, value) and write them with the number of
+   their range, so a group of any size fills as many ranges as it needs;
+3. run the ordered window inside each (group, range);
+4. add the totals of all earlier ranges, computed on the (group, range) table,
+   which has at most one row for each group and one for each range.
 
-The result is exact whatever the bucket boundaries are: boundaries only
+The result is exact whatever the range boundaries are: boundaries only
 decide how the work is spread, never what is summed.
 """
 
@@ -19,33 +20,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-# A group with at most this many distinct values is ordered in one task.
-SINGLE_TASK_VALUES = 500_000
-# Aggregated helper tables (one row per group, or per group and bucket) are
-# brought back as local tables only up to this many rows.
-SMALL_TABLE_ROWS = 200_000
+from lendwise.session import materialize
 
 
-def small_table(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Compute a small aggregated table once and return it as a local table.
-
-    This cuts the lineage of helper tables that later steps read several
-    times.  The row count is checked: a table over ``limit`` rows stays a
-    distributed DataFrame (written to the checkpoint folder instead).
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        from lendwise.plans.common import materialize
-
-        return materialize(df, "helper")
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``cols`` treating NULL as equal to NULL; keeps the left copies of the keys."""
     if not cols:
         lk = left.withColumn("_one", F.lit(1))
@@ -57,16 +38,10 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     return joined.drop(*[f"_r_{c}" for c in cols])
 
 
-def bucketed(df: DataFrame, group_cols: Sequence[str], value_col: str, descending: bool, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``_bk``: a range bucket per row, increasing in the chosen value order."""
-    g = list(group_cols)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*g).agg(F.percentile_approx(value_col, probs, 1000).alias("_bounds"))
-    d = _null_safe_join(df, bounds, g, "left")
-    v = F.col(value_col)
-    below = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
-    bk = (F.lit(buckets - 1) - below) if descending else below
-    return d.withColumn("_bk", bk.cast("int")).drop("_bounds")
+def _in_ranges(df: DataFrame, order: Sequence, ranges: int | None) -> DataFrame:
+    """Write the rows dealt by range of ``order``, with ``_bk``, the number of each row's range."""
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), *order)
+    return materialize(dealt.withColumn("_bk", F.spark_partition_id()), "ranges")
 
 
 def running_totals(
@@ -75,63 +50,63 @@ def running_totals(
     value_col: str,
     sum_cols: Sequence[str],
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
-    single_task_values: int = SINGLE_TASK_VALUES,
-) -> tuple[DataFrame, DataFrame]:
+    ranges: int | None = None,
+) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` in value order within each group.
 
-    ``df`` must hold one row per (group, distinct value).  Returns the rows
-    with ``cum_<c>`` for each summed column plus ``prev_value`` and
-    ``next_value`` (the neighbouring distinct values in the chosen order, NULL
-    at the ends), and the per-bucket table (``_bk``, ``_off_<c>`` = total of all
-    earlier buckets, ``_tot_<c>`` = bucket total).
+    ``df`` must hold one row per (group, distinct value).  Adds ``cum_<c>`` and
+    the group's total ``tot_<c>`` for each summed column, and ``prev_value`` and
+    ``next_value``, the neighbouring distinct values in the chosen order (NULL at
+    the ends).  ``ranges`` is the number of ranges, by default that of shuffles.
     """
-    g = list(group_cols)
-    v = F.col(value_col)
-    if buckets > 1:
-        # Groups small enough for one task skip the bucketing; the check is on
-        # the widest group, so a hot group always takes the bucketed path.
-        sizes = small_table(df.groupBy(*g).agg(F.count(F.lit(1)).alias("_values")))
-        widest = sizes.agg(F.max("_values").alias("m")).first()["m"] or 0
-        if widest <= single_task_values:
-            buckets = 1
-    d = bucketed(df, g, value_col, descending, buckets) if buckets > 1 else df.withColumn("_bk", F.lit(0))
+    g, v = list(group_cols), F.col(value_col)
     order = v.desc() if descending else v.asc()
-    w_in = Window.partitionBy(*g, "_bk").orderBy(order)
-    w_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.select(
+    d = _in_ranges(df, [*g, order], ranges)
+    inside = Window.partitionBy(*g, "_bk").orderBy(order)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = d.select(
         "*",
-        *[F.sum(c).over(w_run).alias(f"_in_{c}") for c in sum_cols],
-        F.lag(v).over(w_in).alias("_lag_v"),
-        F.lead(v).over(w_in).alias("_lead_v"),
-    )
-    first_v = F.max(v) if descending else F.min(v)
-    last_v = F.min(v) if descending else F.max(v)
-    stats = d.groupBy(*g, "_bk").agg(
-        *[F.sum(c).alias(f"_tot_{c}") for c in sum_cols],
-        first_v.alias("_first_v"),
-        last_v.alias("_last_v"),
+        *[F.sum(c).over(so_far).alias(f"_in_{c}") for c in sum_cols],
+        F.lag(v).over(inside).alias("_lag_v"),
+        F.lead(v).over(inside).alias("_lead_v"),
     )
-    # One row per (group, bucket): at most `buckets` rows per group.
-    w_b = Window.partitionBy(*g).orderBy("_bk")
-    w_before = w_b.rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.select(
+    first_v, last_v = (F.max(v), F.min(v)) if descending else (F.min(v), F.max(v))
+    per_range = d.groupBy(*g, "_bk").agg(*[F.sum(c).alias(f"_sum_{c}") for c in sum_cols], first_v.alias("_first_v"), last_v.alias("_last_v"))
+    whole = Window.partitionBy(*g)
+    in_turn = whole.orderBy("_bk")
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(
         *g,
         "_bk",
-        *[F.col(f"_tot_{c}") for c in sum_cols],
-        *[F.coalesce(F.sum(f"_tot_{c}").over(w_before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
-        F.lag("_last_v").over(w_b).alias("_prev_last"),
-        F.lead("_first_v").over(w_b).alias("_next_first"),
+        *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+        *[F.sum(f"_sum_{c}").over(whole).alias(f"tot_{c}") for c in sum_cols],
+        F.lag("_last_v").over(in_turn).alias("_prev_last"),
+        F.lead("_first_v").over(in_turn).alias("_next_first"),
     )
-    joined = _null_safe_join(d, stats, g + ["_bk"])
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
-        "_bk",
+    return null_safe_join(rows, offsets, [*g, "_bk"]).select(
+        *df.columns,
         *[(F.col(f"_off_{c}") + F.col(f"_in_{c}")).alias(f"cum_{c}") for c in sum_cols],
-        F.coalesce(F.col("_lag_v"), F.col("_prev_last")).alias("prev_value"),
-        F.coalesce(F.col("_lead_v"), F.col("_next_first")).alias("next_value"),
+        *[f"tot_{c}" for c in sum_cols],
+        F.coalesce("_lag_v", "_prev_last").alias("prev_value"),
+        F.coalesce("_lead_v", "_next_first").alias("next_value"),
     )
-    return out, stats
+
+
+def last_known(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value_col: str, ranges: int | None = None) -> DataFrame:
+    """Replace each NULL of ``value_col`` by the last value before it in order, within its group.
+
+    With the rows of a table and the points to look up in one frame, this is an
+    as-of join in which no point is paired with more than one row.
+    """
+    g, order = list(group_cols), list(order_cols)
+    d = _in_ranges(df, [*g, *order], ranges)
+    so_far = Window.partitionBy(*g, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = d.withColumn("_in", F.last(value_col, ignorenulls=True).over(so_far))
+    known = F.when(F.col(value_col).isNotNull(), F.struct(*order))
+    per_range = d.groupBy(*g, "_bk").agg(F.max_by(value_col, known).alias("_end"))
+    earlier = Window.partitionBy(*g).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.select(*g, "_bk", F.last("_end", ignorenulls=True).over(earlier).alias("_before"))
+    return null_safe_join(rows, carried, [*g, "_bk"]).withColumn(value_col, F.coalesce("_in", "_before")).select(df.columns)
 
 
 def exact_percentiles(
@@ -140,64 +115,25 @@ def exact_percentiles(
     value_col: str,
     probs: Sequence[float],
     names: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-    single_task_values: int = SINGLE_TASK_VALUES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Exact percentiles with linear interpolation between the nearest ranks.
 
     For n non-null values sorted v[0..n-1], percentile p is
     v[lo] + (v[hi] - v[lo]) * (pos - lo) with pos = p (n - 1), lo = floor(pos),
-    hi = ceil(pos).  Returns one row per group holding a NULL-safe group key,
-    ``n`` and one column per name (NULL when the group has no values).
+    hi = ceil(pos).  Returns the group columns, ``n`` and one column per name,
+    for every group that has a value.
     """
-    g = list(group_cols)
-    v = F.col(value_col)
+    g, v = list(group_cols), F.col(value_col)
     counts = df.filter(v.isNotNull()).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    rows, stats = running_totals(counts, g, value_col, ["_n"], descending=False, buckets=buckets,
-                                 single_task_values=single_task_values)
-    stats = small_table(stats)
-    totals = stats.groupBy(*g).agg(F.sum("_tot__n").alias("n"))
-    targets = totals.select(
-        *g,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("pi"),
-                        (F.lit(float(p)) * (F.col("n") - 1)).alias("pos"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("t"),
-    ).select(*g, "n", F.col("t.pi").alias("pi"), F.col("t.pos").alias("pos"))
-    targets = targets.withColumns(
-        {"lo": F.floor("pos").cast("bigint"), "hi": F.ceil("pos").cast("bigint"), "frac": F.col("pos") - F.floor("pos")}
-    )
-    ranks = targets.select(*g, "pi", F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("lo").alias("k")), F.struct(F.lit(1).alias("side"), F.col("hi").alias("k")))).alias("r")).select(
-        *g, "pi", F.col("r.side").alias("side"), F.col("r.k").alias("k")
-    )
-    # Place each wanted rank in its bucket using the small bucket table.
-    located = _null_safe_join(ranks, stats.select(*g, "_bk", "_off__n", "_tot__n"), g)
-    located = located.filter((F.col("k") >= F.col("_off__n")) & (F.col("k") < F.col("_off__n") + F.col("_tot__n"))).select(*g, "pi", "side", "k", "_bk")
-    hits = _null_safe_join(rows, located, g + ["_bk"]).filter(
-        (F.col("k") >= F.col("cum__n") - F.col("_n")) & (F.col("k") < F.col("cum__n"))
-    ).select(*g, "pi", "side", v.alias("_v"))
-    picked = hits.groupBy(*g, "pi").agg(
-        F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("v_hi"),
-    )
-    valued = _null_safe_join(targets.select(*g, "pi", "frac"), picked, g + ["pi"]).select(
-        *g, "pi", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("q")
-    )
-    wide = valued.groupBy(*g).agg(*[F.max(F.when(F.col("pi") == i, F.col("q"))).alias(nm) for i, nm in enumerate(names)])
-    return _null_safe_join(totals, wide, g, "left")
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
-    return _null_safe_join(left, right, cols, how)
+    rows = running_totals(counts, g, value_col, ["_n"], ranges=ranges)
 
+    def at_rank(k):
+        return F.max(F.when((k >= F.col("cum__n") - F.col("_n")) & (k < F.col("cum__n")), v))
 
-def interpolate(lo: Column, hi: Column, frac: Column) -> Column:
-    return lo + (hi - lo) * frac
+    found = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("tot__n") - 1)
+        found += [at_rank(F.floor(pos)).alias(f"_lo{i}"), at_rank(F.ceil(pos)).alias(f"_hi{i}"), F.max(pos - F.floor(pos)).alias(f"_part{i}")]
+    picked = rows.groupBy(*g).agg(F.max("tot__n").alias("n"), *found)
+    return picked.select(*g, "n", *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_part{i}")).alias(name) for i, name in enumerate(names)])

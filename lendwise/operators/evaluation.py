@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwise import columns as C
-from lendwise.operators.cumulative import null_safe_join, running_totals, small_table
+from lendwise.operators.cumulative import null_safe_join, running_totals
+from lendwise.session import materialize
 
 EPS = 1e-15
 
@@ -59,10 +60,7 @@ def curve(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     counts = scored.groupBy(*g, "p").agg(
         F.sum("y").cast("long").alias("pos"), F.sum(F.lit(1) - F.col("y")).cast("long").alias("neg")
     )
-    rows, stats = running_totals(counts, g, "p", ["pos", "neg"], descending=True)
-    stats = small_table(stats)
-    totals = small_table(stats.groupBy(*g).agg(F.sum("_tot_pos").alias("tot_pos"), F.sum("_tot_neg").alias("tot_neg")))
-    return null_safe_join(rows, totals, g).select(
+    return running_totals(counts, g, "p", ["pos", "neg"], descending=True).select(
         *g, "p", "pos", "neg", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"), "tot_pos", "tot_neg"
     )
 
@@ -145,7 +143,7 @@ def confusion_at_max_f1(cur: DataFrame, group: Sequence[str] = ("model_id",)) ->
     """2x2 counts and per-class error at the F1-maximising threshold; the highest score where no F1 exists."""
     g = list(group)
     f1 = _best("f1")
-    best = small_table(point_metrics(cur).groupBy(*g).agg(F.coalesce(f1["t"], F.max("p")).alias("t")))
+    best = materialize(point_metrics(cur).groupBy(*g).agg(F.coalesce(f1["t"], F.max("p")).alias("t")))
     at = null_safe_join(cur, best, g).filter(F.col("p") == F.col("t"))
     tp, fp, P, N = F.col("tp"), F.col("fp"), F.col("tot_pos"), F.col("tot_neg")
     rows = F.array(
@@ -227,7 +225,7 @@ def score_histogram(log: DataFrame, bins: int = 20, group: Sequence[str] = ("mod
     g = list(group)
     b = F.least(F.floor(F.col(prob) * F.lit(float(bins))), F.lit(bins - 1)).cast("int")
     counts = log.filter(F.col(prob).isNotNull()).groupBy(*g, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    totals = small_table(counts.groupBy(*g).agg(F.sum("count").alias("_rows")))
+    totals = materialize(counts.groupBy(*g).agg(F.sum("count").alias("_rows")))
     grid = totals.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return null_safe_join(grid, counts, g + ["bin"], "left").select(
         *g,

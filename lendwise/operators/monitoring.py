@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendwise import columns as C
-from lendwise.operators.cumulative import exact_percentiles, null_safe_join, running_totals, small_table
+from lendwise.operators.cumulative import exact_percentiles, last_known, null_safe_join, running_totals
 
 STD_FLOOR = 0.001
 
@@ -118,14 +118,12 @@ def wasserstein_counts(counts: DataFrame, group: Sequence[str], spread: DataFram
     ``c_ref`` and ``c_cur``; ``spread`` holds the group columns and ``std_ref``.
     """
     g = list(group)
-    rows, stats = running_totals(counts, g, "v", ["c_ref", "c_cur"])
-    stats = small_table(stats)
-    totals = stats.groupBy(*g).agg(F.sum("_tot_c_ref").alias("n_ref"), F.sum("_tot_c_cur").alias("n_cur"))
-    f_ref = F.try_divide(F.col("cum_c_ref").cast("double"), F.col("n_ref").cast("double"))
-    f_cur = F.try_divide(F.col("cum_c_cur").cast("double"), F.col("n_cur").cast("double"))
+    rows = running_totals(counts, g, "v", ["c_ref", "c_cur"])
+    f_ref = F.try_divide(F.col("cum_c_ref").cast("double"), F.col("tot_c_ref").cast("double"))
+    f_cur = F.try_divide(F.col("cum_c_cur").cast("double"), F.col("tot_c_cur").cast("double"))
     gap = F.abs(f_ref - f_cur) * (F.col("next_value") - F.col("v"))
-    area = null_safe_join(rows, totals, g).groupBy(*g).agg(F.sum(F.when(F.col("next_value").isNotNull(), gap)).alias("area"))
-    out = null_safe_join(null_safe_join(totals, area, g, "left"), spread, g, "left")
+    area = rows.groupBy(*g).agg(F.max("tot_c_ref").alias("n_ref"), F.max("tot_c_cur").alias("n_cur"), F.sum(gap).alias("area"))
+    out = null_safe_join(area, spread, g, "left")
     score = F.when(
         (F.col("n_ref") > 0) & (F.col("n_cur") > 0),
         F.coalesce(F.col("area"), F.lit(0.0)) / F.greatest(F.col("std_ref"), F.lit(STD_FLOOR)),
@@ -152,21 +150,51 @@ def wasserstein_vs_reference(ref_long: DataFrame, cur_long: DataFrame, key: str
                              ref_key: Sequence[str] = ()) -> DataFrame:
     """Distance of every current upload (``key``) to one reference, per column.
 
-    The reference is reduced to its distinct values per column first; those
-    counts (not its rows) are paired with each current upload, which is the
-    least an exact comparison of every upload with the reference needs.
+    With F the reference's cumulative shares and A(x) the area under F up to x,
+    the distance between two neighbouring values of an upload, whose own share c
+    stays the same there, follows from A at both values and at the one point
+    where F passes c.  These are looked up for the upload's values, so the work
+    grows with the uploads' rows and the reference is never repeated for them.
+    Areas cancel up to rounding errors, so the score has twelve decimal places.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    rk = list(ref_key) + ["column"]
-    ref_counts = ref_long.groupBy(*rk, "v").agg(F.count(F.lit(1)).cast("long").alias("c_ref"))
-    cur_counts = cur_long.groupBy(*keys, "column", "v").agg(F.count(F.lit(1)).cast("long").alias("c_cur"))
-    pairs = cur_counts.select(*keys, "column").distinct()
-    ref_rep = pairs.join(ref_counts, rk).select(*keys, "column", "v", "c_ref", F.lit(0).cast("long").alias("c_cur"))
-    both = ref_rep.unionByName(cur_counts.withColumn("c_ref", F.lit(0).cast("long"))).groupBy(*keys, "column", "v").agg(
-        F.sum("c_ref").alias("c_ref"), F.sum("c_cur").alias("c_cur")
+    rk, uk = [*ref_key, "column"], [*keys, "column"]
+    ref = ref_long.groupBy(*rk, "v").agg(F.count(F.lit(1)).alias("n")).withColumn("s", F.col("v") * F.col("n"))
+    ref = running_totals(ref, rk, "v", ["n", "s"]).select(
+        *rk, "v", F.lit(0).alias("side"), (F.col("cum_n") / F.col("tot_n")).alias("share"), (F.col("cum_s") / F.col("tot_n")).alias("mean")
     )
-    spread = pairs.join(ref_long.groupBy(*rk).agg(F.stddev_pop("v").alias("std_ref")), rk, "left")
-    return wasserstein_counts(both, keys + ["column"], spread)
+    cur = cur_long.groupBy(*uk, "v").agg(F.count(F.lit(1)).alias("n"))
+    cur = running_totals(cur, uk, "v", ["n"]).select(
+        *uk, "v", "prev_value", "next_value", F.lit(1).alias("side"), F.col("tot_n").alias("n_cur"), (F.col("cum_n") / F.col("tot_n")).alias("level")
+    )
+    own = [k for k in keys if k not in rk]  # they only spread equal values over ranges
+
+    at_value = ref.select(*rk, "v", "side", F.struct("share", "mean").alias("known")).unionByName(cur, allowMissingColumns=True)
+    known = last_known(at_value, rk, ["v", "side", *own], "known").filter("side = 1")
+    points = known.withColumn("area", F.coalesce(F.col("v") * F.col("known.share") - F.col("known.mean"), F.lit(0.0))).drop("known")
+
+    crossing = F.struct(F.col("v").alias("x"), (F.col("v") * F.col("share") - F.col("mean")).alias("area"))
+    at_level = ref.select(*rk, "side", (-F.col("share")).alias("down"), crossing.alias("cross")).unionByName(
+        points.withColumn("down", -F.col("level")), allowMissingColumns=True
+    )
+    placed = last_known(at_level, rk, ["down", "side", *own, "v"], "cross").filter("side = 1")
+
+    following = placed.select(*uk, F.col("v").alias("next_value"), F.col("area").alias("next_area"))
+    a, b, c, x = F.col("v"), F.col("next_value"), F.col("level"), F.col("cross.x")
+    area_a, area_b, area_x = F.col("area"), F.col("next_area"), F.col("cross.area")
+    between = (
+        F.when(b.isNull(), F.when(x > a, x - a - (area_x - area_a)).otherwise(F.lit(0.0)))  # beyond the upload's last value
+        .when(x <= a, area_b - area_a - c * (b - a))
+        .when(x >= b, c * (b - a) - (area_b - area_a))
+        .otherwise(c * (x - a) - (area_x - area_a) + (area_b - area_x) - c * (b - x))
+    )
+    before = F.when(F.col("prev_value").isNull(), area_a).otherwise(F.lit(0.0))
+    areas = placed.join(following, [*uk, "next_value"], "left").groupBy(*uk).agg(
+        F.max("n_cur").alias("n_cur"), F.sum(between + before).alias("distance")
+    )
+    spread = ref_long.groupBy(*rk).agg(F.count(F.lit(1)).alias("n_ref"), F.stddev_pop("v").alias("std_ref"))
+    score = F.when(F.col("n_ref") > 0, F.round(F.col("distance") / F.greatest(F.col("std_ref"), F.lit(STD_FLOOR)), 12))
+    return areas.join(spread, rk, "left").select(*uk, F.coalesce("n_ref", F.lit(0)).cast("bigint").alias("n_ref"), F.col("n_cur").cast("bigint"), score.alias("score"))
 
 
 def jensen_shannon_vs_reference(ref_long: DataFrame, cur_long: DataFrame, key: str = "batch_id") -> DataFrame:
@@ -371,10 +399,5 @@ def swap_summary(orig: DataFrame, changed: DataFrame, a: str, b: str, key: str =
     ).select("version", "s.feature", F.col("rows").cast("bigint").alias("rows"), "s.mean", "s.first_value")
 
 
-def first_present(cols: Sequence[str], have: Sequence[str]) -> list[str]:
-    have = set(have)
-    return [c for c in cols if c in have]
-
-
 def predicted_label(p: Column, t: float = C.DEFAULT_THRESHOLD) -> Column:
     return F.when(p.isNull(), F.lit(None)).when(p >= F.lit(t), F.lit(1)).otherwise(F.lit(0)).cast("int")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendwise import columns as C
 from lendwise.operators import cleaning, features, sampling
-from lendwise.session import scratch_path
+from lendwise.session import materialize
 from lendwise.sources.tables import read_table
 
 SEED = 42
@@ -37,14 +37,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back."""
-    spark = df.sparkSession
-    path = scratch_path(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def input_state(spark: SparkSession, data_dir: str) -> tuple:
     """Rows and newest file of the filed records: it changes when filings are added, replaced or removed."""
     files = read_table(spark, data_dir, "loan_applications")

@@ -286,8 +286,8 @@ def prediction_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_summary(log, batches)
 
 
-def leaderboard(s: DataFrame, catalog: DataFrame, top: int = 10) -> DataFrame:
-    """Models ranked by AUC (ties by id, NULL last) with the standard metrics; top n rows."""
+def leaderboard(s: DataFrame, catalog: DataFrame, top: int | None = 10) -> DataFrame:
+    """Models ranked by AUC (ties by id, NULL last) with the standard metrics; the ``top`` rows, or all."""
     g = ["model_id"]
     cur = V.curve(s, g)
     auc = V.auc_from_curve(cur, g).select("model_id", F.col("roc_auc").alias("auc"))
@@ -301,7 +301,7 @@ def leaderboard(s: DataFrame, catalog: DataFrame, top: int = 10) -> DataFrame:
     # One row per model: a single-partition window over the aggregate is intended.
     w = Window.partitionBy().orderBy(F.col("auc").desc_nulls_last(), F.col("model_id").asc())
     ranked = allm.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("rank") <= top).select(
+    return (ranked if top is None else ranked.filter(F.col("rank") <= top)).select(
         "rank", "model_id", "family", "auc", "logloss", "aucpr", "mean_per_class_error", "rmse", "mse"
     )
 

@@ -16,7 +16,6 @@ from lendwise import columns as C
 from lendwise.operators import evaluation as V
 from lendwise.operators import modeling as M
 from lendwise.operators import sampling
-from lendwise.operators.cumulative import small_table
 from lendwise.plans import common
 from lendwise.session import scratch_path
 from lendwise.sources.tables import read_table
@@ -135,7 +134,7 @@ def rank_models(oof: DataFrame) -> DataFrame:
     catalog = oof.select("model_id", "family").distinct()
     from lendwise.plans.evaluation import leaderboard
 
-    return leaderboard(s, catalog, top=1_000)
+    return leaderboard(s, catalog, top=None)
 
 
 def model_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +155,7 @@ def stacked_ensemble(train: DataFrame, holdout: DataFrame, specs: list[M.ModelSp
     from pyspark.ml.feature import VectorAssembler
 
     oof, by_name = model_search(train, specs, k)
-    board = small_table(rank_models(oof))
+    board = common.materialize(rank_models(oof))
     best_of_family = [r["model_id"] for r in board.orderBy("rank").collect() if r["auc"] is not None]
     seen, best = set(), []
     for name in best_of_family:

@@ -87,8 +87,7 @@ def test_percentiles_match_numpy_whatever_the_buckets(spark):
     probs = [0.0, 0.25, 0.5, 0.95, 0.99, 1.0]
     names = [f"q{i}" for i in range(len(probs))]
     for buckets in (1, 4, 64):
-        got = {r["g"]: r for r in cumulative.exact_percentiles(df, ["g"], "v", probs, names, buckets=buckets,
-                                                                single_task_values=0).collect()}
+        got = {r["g"]: r for r in cumulative.exact_percentiles(df, ["g"], "v", probs, names, ranges=buckets).collect()}
         for g, vs in vals.items():
             want = np.quantile(vs, probs)
             assert [got[g][n] for n in names] == pytest.approx(list(want))
@@ -102,8 +101,8 @@ def test_running_totals_match_brute_force(spark):
     rows = [(g, float(v), rnd.randint(0, 5)) for g in ("x", "y") for v in rnd.sample(range(1000), 300)]
     df = spark.createDataFrame(rows, "g string, v double, c long")
     for desc in (False, True):
-        single, _ = cumulative.running_totals(df, ["g"], "v", ["c"], descending=desc)
-        out, _ = cumulative.running_totals(df, ["g"], "v", ["c"], descending=desc, buckets=8, single_task_values=0)
+        single = cumulative.running_totals(df, ["g"], "v", ["c"], descending=desc, ranges=1)
+        out = cumulative.running_totals(df, ["g"], "v", ["c"], descending=desc, ranges=8)
         got = {(r["g"], r["v"]): (r["cum_c"], r["prev_value"], r["next_value"]) for r in out.collect()}
         for g in ("x", "y"):
             seq = sorted([(v, c) for gg, v, c in rows if gg == g], reverse=desc)
@@ -162,3 +161,31 @@ def test_curves_of_billions_of_rows_and_of_one_class(spark):
     cur = spark.createDataFrame(points, names)
     assert {r.model_id: r.roc_auc for r in V.auc_from_curve(cur, ["model_id"]).collect()} == {"a": 1.0, "b": None}
     assert V.confusion_at_max_f1(cur).filter("model_id = 'b'").count() == 2
+
+
+def test_drift_of_many_uploads_equals_that_of_each(spark):
+    import random
+
+    import numpy as np
+
+    from lendwise.operators import monitoring
+
+    rnd = random.Random(5)
+    draw = {"a": lambda: float(rnd.randint(0, 30)), "b": lambda: rnd.gauss(2, 5)}
+    ref = [(c, "ref", draw[c]()) for c in "ab" for _ in range(200)]
+    cur = [(i, c, draw[c]() * (1 + i / 5) + i) for i in range(-3, 4) for c in "ab" for _ in range(rnd.randint(1, 60))]
+    cur += [(9, c, v) for c, _, v in ref] + [(10, "a", 500.0), (11, "b", -500.0), (12, "c", 1.0)]
+    ref_long = spark.createDataFrame(ref, "column string, side string, v double")
+    cur_long = spark.createDataFrame(cur, "batch_id long, column string, v double")
+    got = {(r["batch_id"], r["column"]): r for r in monitoring.wasserstein_vs_reference(ref_long, cur_long).collect()}
+    assert len(got) == 7 * 2 + 5
+    for (batch, column), r in got.items():
+        xs = sorted(v for c, _, v in ref if c == column)
+        ys = sorted(v for i, c, v in cur if (i, c) == (batch, column))
+        if not xs:
+            assert (r["n_ref"], r["score"]) == (0, None)
+            continue
+        grid = sorted({*xs, *ys})
+        area = sum(abs(sum(x <= p for x in xs) / len(xs) - sum(y <= p for y in ys) / len(ys)) * (q - p) for p, q in zip(grid, grid[1:]))
+        assert r["score"] == pytest.approx(area / np.std(xs), abs=1e-9)
+        assert (r["n_ref"], r["n_cur"]) == (len(xs), len(ys))
