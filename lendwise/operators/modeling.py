@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from lendwise import columns as C
 from lendwise.operators.sampling import fold_of
+from lendwise.session import materialize, scratch_path
 
 LABEL = "label"
 WEIGHT = "weight"
@@ -90,9 +91,9 @@ def class_counts(df: DataFrame) -> tuple[int, int]:
     return int(row["n"] or 0), int(row["pos"] or 0)
 
 
-def balance_weights(df: DataFrame) -> DataFrame:
+def balance_weights(df: DataFrame, counts: tuple[int, int] | None = None) -> DataFrame:
     """Add ``weight`` = N / (2 N_c) for each row's class; one class alone gets 0.5."""
-    n, pos = class_counts(df)
+    n, pos = counts or class_counts(df)
     neg = n - pos
     w_pos = n / (2.0 * pos) if pos else 0.0
     w_neg = n / (2.0 * neg) if neg else 0.0
@@ -101,9 +102,9 @@ def balance_weights(df: DataFrame) -> DataFrame:
     return df.withColumn(WEIGHT, F.when(F.col(C.TARGET) == 1, F.lit(w_pos)).otherwise(F.lit(w_neg)))
 
 
-def balance_by_repetition(df: DataFrame) -> DataFrame:
+def balance_by_repetition(df: DataFrame, counts: tuple[int, int]) -> DataFrame:
     """Repeat rows of the smaller class so both classes carry about equal mass."""
-    n, pos = class_counts(df)
+    n, pos = counts
     neg = n - pos
     if pos == 0 or neg == 0:
         return df
@@ -198,27 +199,37 @@ DEFAULT_SPECS = {
 }
 
 
+def encoding_of(family: str) -> str:
+    """Which of the three encodings a family's inputs have."""
+    return "scaled" if family == "neural_net" else "ranks" if family in TREE_FAMILIES else "slots"
+
+
+def fit_encoders(data: DataFrame, encoding: str, numeric: Sequence[str], categorical: Sequence[str] | None = None) -> PipelineModel:
+    """Fit the indexers, imputer and scaler of an encoding on training rows."""
+    if categorical is None:
+        categorical = LOW_CARDINALITY if encoding == "scaled" else CATEGORICAL_FEATURES
+    ranked = HIGH_CARDINALITY if encoding == "ranks" else ()
+    return Pipeline(stages=encoding_stages(numeric, present(data, categorical), scale=encoding == "scaled", ranked=ranked)).fit(data)
+
+
+def fit_classifier(encoded: DataFrame, spec: ModelSpec, counts: tuple[int, int]) -> list[Transformer]:
+    """The classifier, fitted on encoded rows with balanced classes, and its prior correction."""
+    n, pos = counts
+    if spec.family == "neural_net":
+        width = len(encoded.select("features").first()["features"])
+        clf = spec.classifier(width).fit(balance_by_repetition(encoded, counts))
+    else:
+        clf = spec.classifier().fit(balance_weights(encoded, counts))
+    return [clf, PriorCorrection(prior=pos / n if n else 0.5)]
+
+
 def fit_model(train: DataFrame, spec: ModelSpec, numeric: Sequence[str] | None = None,
               categorical: Sequence[str] | None = None) -> PipelineModel:
     """Fit encoders, the classifier (classes balanced) and the prior correction on ``train``."""
-    network = spec.family == "neural_net"
     numeric = present(train, numeric if numeric is not None else NUMERIC_FEATURES)
-    if categorical is None:
-        categorical = LOW_CARDINALITY if network else CATEGORICAL_FEATURES
-    categorical = present(train, categorical)
     data = with_label(numeric_inputs(train, numeric))
-    n, pos = class_counts(data)
-    prior = pos / n if n else 0.5
-    ranked = HIGH_CARDINALITY if spec.family in TREE_FAMILIES else ()
-    prep = Pipeline(stages=encoding_stages(numeric, categorical, scale=network, ranked=ranked)).fit(data)
-    encoded = prep.transform(data)
-    if network:
-        balanced = balance_by_repetition(encoded)
-        width = len(encoded.select("features").first()["features"])
-        clf = spec.classifier(width).fit(balanced)
-    else:
-        clf = spec.classifier().fit(balance_weights(encoded))
-    return PipelineModel(stages=list(prep.stages) + [clf, PriorCorrection(prior=prior)])
+    prep = fit_encoders(data, encoding_of(spec.family), numeric, categorical)
+    return PipelineModel(stages=list(prep.stages) + fit_classifier(prep.transform(data), spec, class_counts(data)))
 
 
 def score(model: PipelineModel, df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -255,6 +266,41 @@ def fold_scores(folded: DataFrame, spec: ModelSpec, fold: int) -> DataFrame:
     return scored.select(C.KEY, "fold", F.col(C.TARGET).cast("int").alias(C.TARGET), F.col(SCORE).alias("oof_score"))
 
 
+def search_scores(folded: DataFrame, specs: Sequence[ModelSpec], k: int, parallelism: int) -> DataFrame:
+    """Out-of-fold scores of every candidate: model_id, family, key, fold, label and oof_score.
+
+    The rows of a fold are encoded once for all candidates that share an
+    encoding, and written.  The fits are independent and run as concurrent jobs.
+    """
+    spark = folded.sparkSession
+    numeric = present(folded, NUMERIC_FEATURES)
+    data = with_label(numeric_inputs(folded, numeric))
+
+    def encode(encoding: str, fold: int) -> tuple[DataFrame, DataFrame, tuple[int, int]]:
+        learn = data.filter(F.col("fold") != fold)
+        encoded = fit_encoders(learn, encoding, numeric).transform(data).select(C.KEY, "fold", C.TARGET, LABEL, "features")
+        rows = materialize(encoded, "encoded-fold")
+        return rows.filter(F.col("fold") != fold), rows.filter(F.col("fold") == fold), class_counts(rows.filter(F.col("fold") != fold))
+
+    inputs = [(e, f) for e in sorted({encoding_of(s.family) for s in specs}) for f in range(k)]
+    encoded = dict(zip(inputs, run_parallel([lambda i=i: encode(*i) for i in inputs], parallelism)))
+    root = scratch_path(spark, "search")
+
+    def fit(number: int, spec: ModelSpec, fold: int) -> tuple[str, T.StructType]:
+        learn, rest, counts = encoded[encoding_of(spec.family), fold]
+        clf, correction = fit_classifier(learn, spec, counts)
+        scores = correction.transform(clf.transform(rest)).select(
+            F.lit(spec.name).alias("model_id"), F.lit(spec.family).alias("family"), C.KEY, "fold",
+            F.col(C.TARGET).cast("int").alias(C.TARGET), F.col(SCORE).alias("oof_score"),
+        )
+        path = f"{root}/{number}-{fold}"
+        scores.write.parquet(path)
+        return path, scores.schema
+
+    done = run_parallel([lambda n=n, s=s, f=f: fit(n, s, f) for n, s in enumerate(specs) for f in range(k)], parallelism)
+    return spark.read.schema(done[0][1]).parquet(*[path for path, _ in done])
+
+
 def run_parallel(tasks: list, parallelism: int) -> list:
     """Run independent fits as concurrent Spark jobs (as MLlib's own tuning does)."""
     if parallelism <= 1 or len(tasks) <= 1:

@@ -1,9 +1,7 @@
 """Model training jobs over the feature table.
 
 The feature table (written once per run) carries ``split``: 'holdout' rows
-are kept out of every fit and only scored.  The searches of the ``*_query``
-functions have a reduced budget; the building blocks keep the full settings
-(20 models, 5 folds) as defaults.
+are kept out of every fit and only scored.
 """
 
 from __future__ import annotations
@@ -20,10 +18,6 @@ from lendwise.plans import common
 from lendwise.session import scratch_path
 from lendwise.sources.tables import read_table
 
-# Reduced search of the query functions: one model per family.
-QUERY_SEARCH = ["glm", "gbm", "forest", "xtrees", "mlp"]
-QUERY_FOLDS = 3
-
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.features_table(spark, data_dir)
@@ -89,43 +83,29 @@ def train_neural_net_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ search
 
 
-def search_specs(max_models: int = 20, seed: int = 42) -> list[M.ModelSpec]:
-    """Presets of each family first, then boosted-tree and network variants, up to the budget."""
-    specs = [
-        M.ModelSpec("glm_1", "linear"),
-        M.ModelSpec("gbm_1", "boosted_trees"),
-        M.ModelSpec("forest_1", "random_forest"),
-        M.ModelSpec("xtrees_1", "randomized_trees"),
-        M.ModelSpec("mlp_1", "neural_net"),
-    ]
-    grid_gbm = [{"maxDepth": d, "stepSize": s, "maxIter": it, "seed": seed + i}
-                for i, (d, s, it) in enumerate([(3, 0.2, 40), (6, 0.1, 40), (4, 0.05, 80), (8, 0.1, 30), (5, 0.2, 60),
-                                                (3, 0.1, 80), (7, 0.05, 60), (4, 0.2, 30), (6, 0.2, 40)])]
-    grid_mlp = [{"hidden": h, "seed": seed + i} for i, h in enumerate([[32], [16, 8], [64], [32, 16], [8], [24, 12]])]
-    i = j = 0
-    while len(specs) < max_models and (i < len(grid_gbm) or j < len(grid_mlp)):
-        if i < len(grid_gbm):
-            specs.append(M.ModelSpec(f"gbm_grid_{i + 1}", "boosted_trees", grid_gbm[i]))
-            i += 1
-        if len(specs) < max_models and j < len(grid_mlp):
-            specs.append(M.ModelSpec(f"mlp_grid_{j + 1}", "neural_net", grid_mlp[j]))
-            j += 1
-    return specs[:max_models]
+#: Settings of the candidates of each family; the first of each are the family's defaults.
+SEARCH_SETTINGS = {
+    "linear": [{}, {"regParam": 0.01}, {"regParam": 0.1}, {"elasticNetParam": 0.5}],
+    "boosted_trees": [{}] + [{"maxDepth": d, "stepSize": s, "maxIter": 20} for d, s in ((3, 0.3), (4, 0.2), (6, 0.1))],
+    "random_forest": [{}, {"maxDepth": 6}, {"maxDepth": 8, "numTrees": 30}, {"maxDepth": 4}],
+    "randomized_trees": [{}, {"maxDepth": 6}, {"maxDepth": 8, "numTrees": 30}, {"maxDepth": 4}],
+    "neural_net": [{}, {"hidden": [8]}, {"hidden": [32]}, {"hidden": [16, 8]}],
+}
 
 
-def model_search(train: DataFrame, specs: list[M.ModelSpec], k: int = 5, parallelism: int = 4) -> tuple[DataFrame, dict[str, M.ModelSpec]]:
-    """Cross-validate every candidate; out-of-fold scores of all models in one long table.
+def search_specs(max_models: int = 20) -> list[M.ModelSpec]:
+    """The first ``max_models`` candidates: the defaults of each family, then the next settings of each, and so on."""
+    turns = zip(*([M.ModelSpec(f"{family}_{i}", family, p) for i, p in enumerate(settings, 1)] for family, settings in SEARCH_SETTINGS.items()))
+    specs = [spec for turn in turns for spec in turn]
+    if max_models > len(specs):
+        raise ValueError(f"there are {len(specs)} candidates, not {max_models}")
+    return specs[:max_models]
 
-    The (model, fold) fits are independent and run as concurrent Spark jobs.
-    """
+
+def model_search(train: DataFrame, specs: list[M.ModelSpec], k: int = 5, parallelism: int = 8) -> tuple[DataFrame, dict[str, M.ModelSpec]]:
+    """Cross-validate every candidate; out-of-fold scores of all models in one long table."""
     folded = train.withColumn("fold", sampling.fold_of(F.col(C.KEY), k))
-    tasks = [lambda s=spec, f=f: M.fold_scores(folded, s, f).withColumn("model_id", F.lit(s.name)).withColumn("family", F.lit(s.family))
-             for spec in specs for f in range(k)]
-    parts = M.run_parallel(tasks, parallelism)
-    oof_all = parts[0]
-    for p in parts[1:]:
-        oof_all = oof_all.unionByName(p)
-    return common.materialize(oof_all, "oof"), {s.name: s for s in specs}
+    return M.search_scores(folded, specs, k, parallelism), {s.name: s for s in specs}
 
 
 def rank_models(oof: DataFrame) -> DataFrame:
@@ -138,9 +118,9 @@ def rank_models(oof: DataFrame) -> DataFrame:
 
 
 def model_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validated search over model families, ranked by AUC."""
-    oof, _ = model_search(_train(spark, data_dir), search_specs(len(QUERY_SEARCH)), QUERY_FOLDS)
-    return rank_models(oof)
+    """Twenty candidates of five families, cross-validated in five folds, ranked by AUC and written."""
+    oof, _ = model_search(_train(spark, data_dir), search_specs())
+    return common.materialize(rank_models(oof), "search-ranking")
 
 
 # ---------------------------------------------------------------- stacking
@@ -292,6 +272,5 @@ def training_run(spark: SparkSession, data_dir: str, out_dir: str, holdout: int
 
 
 def train_approval_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-to-end training run with the reduced search of the query functions."""
-    return training_run(spark, data_dir, scratch_path(spark, "training_run"),
-                        max_models=len(QUERY_SEARCH), folds=QUERY_FOLDS)
+    """End-to-end training run: search, test metrics of the leader, saved model."""
+    return training_run(spark, data_dir, scratch_path(spark, "training_run"))
