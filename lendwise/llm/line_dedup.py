@@ -1,4 +1,4 @@
-"""Removal of passages of lines that repeat an earlier document, found by winnowing.
+"""Removal of passages of lines that repeat an earlier document.
 
 Everything here is DataFrame operations.  A document is known by its key and a
 hash of its text; documents are ordered by key, then by that hash.
@@ -26,79 +26,63 @@ def filled_lines(text: Column) -> Column:
     return F.filter(lines, lambda line: line["words"] > 0)
 
 
-def chosen_fingerprints(lines: Column, window: int, least_words: int) -> Column:
-    """The least hash of every ``window`` consecutive lines, and every line that is long enough to count by itself."""
-    last = F.greatest(F.size(lines) - window + 1, F.lit(1))
-    least = F.transform(F.sequence(F.lit(1), last), lambda i: F.array_min(F.transform(F.slice(lines, i, window), lambda x: x["hash"])))
-    long = F.transform(F.filter(lines, lambda x: x["words"] >= least_words), lambda x: x["hash"])
-    return F.when(F.size(lines) > 0, F.array_union(least, long)).otherwise(F.array().cast("array<bigint>"))
+def shortest_runs(lines: Column, least_words: int) -> Column:
+    """For each line, how many lines from it on reach ``least_words`` words; null where the text ends before.
 
-
-def repeated_places(docs: DataFrame, window: int = 2, least_words: int = 20) -> DataFrame:
-    """Places of the lines to delete from each document: key, version and ``places``."""
-    lines = written(docs.select("key", "version", filled_lines(F.col("text")).alias("lines")).filter(F.size("lines") > 0), "lines")
-    picked = lines.select("key", "version", F.explode(chosen_fingerprints(F.col("lines"), window, least_words)).alias("hash"))
-    first = picked.groupBy("hash").agg(F.min(F.struct("key", "version")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    pairs = picked.join(first, "hash").filter(~F.struct("key", "version").eqNullSafe(F.col("first")))
-    pairs = written(pairs.select("key", "version", "hash", F.col("first.key").alias("key1"), F.col("first.version").alias("version1")), "line-pairs")
-
-    own = lines.select(F.col("key").alias("k"), F.col("version").alias("v"), F.col("lines").alias("own"))
-    earlier = lines.select(F.col("key").alias("k1"), F.col("version").alias("v1"), F.transform("lines", lambda x: x["hash"]).alias("earlier")).distinct()
-    partner = pairs.groupBy("key", "version", "key1", "version1").agg(F.collect_set("hash").alias("hashes"))
-    both = partner.join(own.distinct(), F.col("key").eqNullSafe(F.col("k")) & (F.col("version") == F.col("v")))
-    both = both.join(earlier, F.col("key1").eqNullSafe(F.col("k1")) & (F.col("version1") == F.col("v1")))
-    # A match of two places lies on a diagonal; along it the lines are compared both ways.
-    places = F.transform("own", lambda x: x["hash"])
-    shifts = F.array_distinct(F.transform("hashes", lambda h: (F.array_position(places, h) - F.array_position("earlier", h)).cast("int")))
-    diagonals = both.select("key", "version", "own", "earlier", F.explode(shifts).alias("shift"))
-    equal = F.filter(
-        F.transform(
-            "own",
-            lambda x, i: F.struct(
-                i.alias("i"), x["place"].alias("place"), x["words"].alias("words"), F.get("earlier", i - F.col("shift")).eqNullSafe(x["hash"]).alias("same")
-            ),
-        ),
-        lambda x: x["same"],
+    As every line has a word, no more than ``least_words`` lines are looked at.
+    """
+    start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("n"))
+    longer = lambda run, x: F.when(run["words"] >= least_words, run).otherwise(
+        F.struct((run["words"] + x["words"]).alias("words"), (run["n"] + 1).alias("n"))
     )
-    # Runs without a gap are summed up in one pass over the equal lines.
-    start = F.struct(
-        F.lit(-2).alias("i"), F.lit(0).alias("words"), F.array().cast("array<int>").alias("run"), F.array().cast("array<int>").alias("done")
+    reached = lambda run: F.when(run["words"] >= least_words, run["n"])
+    return F.transform(lines, lambda _, i: F.aggregate(F.slice(lines, i + 1, least_words), start, longer, reached))
+
+
+def least_runs(lines: Column, shortest: Column) -> Column:
+    """Hash and places of every run of lines that has too few words without its first or without its last line.
+
+    Each line of a longer run lies in one of these, so they stand for all runs.
+    """
+
+    def from_line(n: Column, i: Column) -> Column:
+        longest = F.greatest(n, F.coalesce(F.get(shortest, i + 1), F.size(lines) - i))
+        return F.transform(F.sequence(n, longest), lambda k: F.slice(lines, i + 1, k))
+
+    runs = F.flatten(F.filter(F.transform(shortest, lambda n, i: F.when(n.isNotNull(), from_line(n, i))), lambda x: x.isNotNull()))
+    return F.transform(
+        runs, lambda run: F.struct(F.xxhash64(F.transform(run, lambda x: x["hash"])).alias("hash"), F.transform(run, lambda x: x["place"]).alias("places"))
     )
 
-    def step(run: Column, x: Column) -> Column:
-        joined = x["i"] == run["i"] + 1
-        finished = F.when(run["words"] >= least_words, F.concat(run["done"], run["run"])).otherwise(run["done"])
-        return F.struct(
-            x["i"].alias("i"),
-            F.when(joined, run["words"] + x["words"]).otherwise(x["words"]).alias("words"),
-            F.when(joined, F.concat(run["run"], F.array(x["place"]))).otherwise(F.array(x["place"])).alias("run"),
-            F.when(joined, run["done"]).otherwise(finished).alias("done"),
-        )
 
-    runs = F.aggregate(equal, start, step, lambda r: F.when(r["words"] >= least_words, F.concat(r["done"], r["run"])).otherwise(r["done"]))
-    found = diagonals.select("key", "version", F.explode(runs).alias("place"))
-    return found.groupBy("key", "version").agg(F.collect_set("place").alias("places"))
+def repeated_places(docs: DataFrame, least_words: int = 20) -> DataFrame:
+    """Places of the lines to delete from each document: key, version and ``places``."""
+    lines = docs.select("key", "version", filled_lines(F.col("text")).alias("lines"))
+    lines = lines.select("key", "version", "lines", shortest_runs(F.col("lines"), least_words).alias("shortest"))
+    runs = lines.select("key", "version", F.explode(least_runs(F.col("lines"), F.col("shortest"))).alias("run"))
+    runs = written(runs.select("key", "version", "run.*"), "line-runs")
+    document = F.struct("key", "version")
+    first = runs.groupBy("hash").agg(F.min(document).alias("first"), F.max(document).alias("last")).filter("first <> last").drop("last")
+    found = runs.join(first, "hash").filter(~document.eqNullSafe(F.col("first")))
+    return found.groupBy("key", "version").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"))
 
 
 def drop_repeated_lines(
-    docs: DataFrame, window: int = 2, least_words: int = 20, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, least_words: int = 20, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Delete runs of lines that an earlier document already has.
 
-    Fingerprints are the least line hashes of every ``window`` consecutive lines
-    and all lines of at least ``least_words`` words, so two texts that share such
-    a line, or ``window`` consecutive lines, share a fingerprint.  Each
-    fingerprint is joined with the first document that has it, the match is
-    extended both ways over equal lines, and a run of ``least_words`` words or
-    more is deleted from the later document.  Shorter repeats, such as a single
-    heading, stay, and so do lines without words and repeats inside one document.
+    A run is deleted when it has ``least_words`` words or more and any earlier
+    document has the same lines in a row, wherever and however often it stands in
+    either.  Lines without words do not count and stay.  So do shorter repeats,
+    such as a single heading, and repeats inside one document only.
 
     Returns the given columns with the new text, then ``lines_removed``.  A null
     text stays null.  Rows equal in key and text are one document, so copies
     under one key do not delete each other.  Other columns pass through.
     """
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[key].alias("key"), F.xxhash64(docs[text]).alias("version"))
-    gone = repeated_places(rows.select("key", "version", F.col(f"row.`{text}`").alias("text")), window, least_words)
+    gone = repeated_places(rows.select("key", "version", F.col(f"row.`{text}`").alias("text")), least_words)
     gone = gone.select(F.col("key").alias("k"), F.col("version").alias("v"), "places")
     joined = rows.join(gone, rows.key.eqNullSafe(gone.k) & (rows.version == gone.v), "left")
     old = F.col(f"row.`{text}`")

@@ -159,6 +159,14 @@ def test_repeated_lines_go_and_unique_lines_stay(docs, rows, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_a_passage_goes_though_older_texts_hold_its_lines_singly(spark):
+    lines = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(5)]
+    passage = "\n".join(lines)
+    texts = [f"before {i}\n{line}\nafter {i}" for i, line in enumerate(lines)] + [f"first\n{passage}\nend", f"second\n{passage}\nlast"]
+    got = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    assert got == dict(enumerate([(t, 0) for t in texts[:-1]] + [("second\nlast", 5)]))
+
+
 def test_contamination_finds_every_benchmark_window(spark, docs, rows, empty):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     source = next(t for _, t, *_ in rows if t and len(t.split()) > 60)
