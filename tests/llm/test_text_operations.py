@@ -167,6 +167,23 @@ def test_a_passage_goes_though_older_texts_hold_its_lines_singly(spark):
     assert got == dict(enumerate([(t, 0) for t in texts[:-1]] + [("second\nlast", 5)]))
 
 
+def test_every_place_of_a_repeated_passage_goes(spark):
+    long = " ".join(f"word{i}" for i in range(60))
+    rng = random.Random(8)
+    lines = [" ".join([f"line{i}"] * rng.choice([1, 3, 6, 9, 15, 25])) for i in range(12)] + [" "]
+    texts = [long, f"one\n{long}\ntwo\n{long}\nthree"] + ["\n".join(rng.choices(lines, k=rng.randint(1, 25))) for _ in range(150)]
+    got = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    runs: set[tuple] = set()  # those of 20 words or more in the texts so far
+    for i, text in enumerate(texts):
+        old = text.split("\n")
+        filled = [k for k, line in enumerate(old) if line.split()]
+        own = {(a, b): tuple(old[k] for k in filled[a:b]) for a in range(len(filled)) for b in range(a + 1, len(filled) + 1)}
+        own = {x: run for x, run in own.items() if sum(len(line.split()) for line in run) >= 20}
+        gone = {k for (a, b), run in own.items() if run in runs for k in filled[a:b]}
+        assert got[i] == ("\n".join(line for k, line in enumerate(old) if k not in gone), len(gone))
+        runs.update(own.values())
+
+
 def test_contamination_finds_every_benchmark_window(spark, docs, rows, empty):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     source = next(t for _, t, *_ in rows if t and len(t.split()) > 60)
