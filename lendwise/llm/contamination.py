@@ -35,15 +35,30 @@ def index_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return places.join(terms, "term").select("term", *DOCUMENT, (F.col("place") + 1).alias("place"))
 
 
+def all_near(words: Column, start: Column, phrase: Column, slop: int) -> Column:
+    """Whether each term of a phrase at ``start`` has a place of its own within ``slop`` words of its due place.
+
+    Terms take their first free place in turn, which finds places for all if there are any.
+    """
+
+    def take(used: Column, offset: Column) -> Column:
+        near = F.sequence(start + offset - slop, start + offset + slop)
+        free = F.filter(near, lambda p: (F.get(words, p - 1) == F.get(phrase, offset)) & ~F.array_contains(used, p))
+        return F.concat(used, F.slice(free, 1, 1))
+
+    offsets = F.sequence(F.lit(0), F.size(phrase) - 1)
+    return F.size(F.aggregate(offsets, F.array().cast("array<int>"), take)) == F.size(phrase)
+
+
 def find_phrases(docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Where each phrase occurs: phrase, document, start and whether it is ``exact``.
 
     The terms of the phrases are counted over all documents.  Each phrase is
     looked up by its two rarest terms: their postings, moved by the terms'
     offsets in the phrase, must meet at one start.  What is left is compared
-    word by word.  With ``slop``, a phrase whose two rarest terms are up to so
-    many words nearer or farther than in the phrase is a proximity match
-    (``exact`` is false).
+    word by word.  With ``slop``, it is a proximity match (``exact`` is false)
+    if every term has a place of its own up to so many words from where the
+    phrase, laid on its rarest term, has it.
     """
     terms = phrases.select("phrase", F.posexplode("phrase").alias("offset", "term"))
     vocabulary = written(terms.select("term").distinct(), "phrase-terms")
@@ -78,6 +93,8 @@ def find_phrases(docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFram
         *DOCUMENT, words_of(F.col("text")).alias("words"), "found"
     )
     same = lambda x: (x["start"] >= 1) & (F.slice("words", F.greatest(x["start"], F.lit(1)), F.size(x["phrase"])) == x["phrase"])
+    if slop:
+        checked = checked.withColumn("found", F.filter("found", lambda x: all_near(F.col("words"), x["start"], x["phrase"], slop)))
     checked = checked.select(*DOCUMENT, F.explode(F.transform("found", lambda x: F.struct(x["start"].alias("start"), x["phrase"].alias("phrase"), same(x).alias("exact")))).alias("x"))
     rows = checked.select(*DOCUMENT, "x.*").distinct()
     return rows if slop else rows.filter("exact")

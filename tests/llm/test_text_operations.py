@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -203,6 +204,24 @@ def test_contamination_finds_every_benchmark_window(spark, docs, rows, empty):
     assert contamination.find_contamination(empty, spark.createDataFrame(items, "item_id int, text string")).count() == 0
 
 
+def test_proximity_matches_have_every_term_near(spark):
+    rng = random.Random(4)
+    texts = ["x b c d", "x q q d", "x c b d", "b x a d c", "x b b d"] + [" ".join(rng.choices("abcdx", k=9)) for _ in range(60)]
+    phrases = [tuple("xbcd"), tuple("xbab"), tuple("aacx")]
+    docs = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "key int, version bigint, text string")
+    found = contamination.find_phrases(docs, spark.createDataFrame([(list(p),) for p in phrases], "phrase array<string>"), slop=1)
+    count = {x: sum(t.split().count(x) for t in texts) for x in "abcdx"}
+    want = set()
+    for phrase in phrases:
+        anchor = min(range(4), key=lambda o: (count[phrase[o]], o))
+        for i, words in enumerate(t.split() for t in texts):
+            for start in (p - anchor for p, x in enumerate(words) if x == phrase[anchor]):
+                near = [[p for p, x in enumerate(words) if x == phrase[o] and abs(p - start - o) <= 1] for o in range(4)]
+                if any(len(set(places)) == 4 for places in itertools.product(*near)):
+                    want.add((i, phrase, start + 1, start >= 0 and tuple(words[start : start + 4]) == phrase))
+    assert {(r.key, tuple(r.phrase), r.start, r.exact) for r in found.collect()} == want
+
+
 def test_fingerprints_follow_the_text(docs, rows, empty):
     got = {r.doc_id: r for r in fingerprints.compare_edited(docs).collect()}
     assert len(got) == len(rows)
