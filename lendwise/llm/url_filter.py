@@ -67,6 +67,28 @@ def template_tree(shapes: DataFrame, depth: int, support: int, variety: float) -
     return tree
 
 
+def above(path: Column) -> Column:
+    """The node of a template and all nodes over it, from the root down."""
+    names = F.split(path, "/")
+    return F.transform(F.sequence(F.lit(1), F.size(names)), lambda n: F.array_join(F.slice(names, 1, n), "/"))
+
+
+def nearest_labels(branches: DataFrame) -> DataFrame:
+    """Give each branch without labelled pages the counts of the nearest node over it that has some.
+
+    ``branches`` has host, parent, tenth, b (blocked) and n (labelled); where a
+    host has no labelled page, both counts stay 0.
+    """
+    known = branches.filter("n > 0").select("host", F.explode(above(F.col("parent"))).alias("node"), "b", "n")
+    known = known.groupBy("host", "node").agg(F.sum("b").alias("b"), F.sum("n").alias("n"))
+    bare = branches.filter("n = 0").select("host", "parent", "tenth", F.posexplode(above(F.col("parent"))).alias("level", "node"))
+    found = bare.join(known, ["host", "node"], "left").groupBy("host", "parent", "tenth")
+    counts = found.agg(F.max(F.when(F.col("n").isNotNull(), F.struct("level", "b", "n"))).alias("nearest"))
+    zero = F.lit(0).cast("bigint")
+    counts = counts.select("host", "parent", "tenth", F.coalesce("nearest.b", zero).alias("b"), F.coalesce("nearest.n", zero).alias("n"))
+    return branches.filter("n > 0").unionByName(counts)
+
+
 def judge_urls(
     pages: DataFrame,
     rules: list[tuple[str, str]],
@@ -77,17 +99,18 @@ def judge_urls(
     reject_at: float = 0.8,
     key: str = "page_id",
     url: str = "url",
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Allow or block every address.
 
     The longest rule that fits decides.  Where none fits, the page's template
     does: the first ``depth`` path segments, with those that hold a digit and
-    the rare ones as wildcards.  Pages that a rule decides are the labelled
-    ones.  Sibling templates of a host whose blocked shares lie in the same
+    the rare ones as wildcards.  ``labels`` has the key of pages and whether
+    they are ``bad``; other pages are labelled where a rule decides.  Sibling templates of a host whose blocked shares lie in the same
     tenth are merged, and a merged branch is rejected when its share of blocked
     pages, smoothed by ``weight`` pages of the overall share, is ``reject_at``
-    or more.  A template without labelled pages is therefore allowed unless
-    nearly all labelled pages are blocked.
+    or more.  Templates without labelled pages take the share of the nearest
+    branch over them that has some, and the overall share if their host has none.
 
     Returns key, host, path, rule (null where none fits) and verdict.  A null
     address, or one without ``://``, has an empty host and path.  Repeated rows
@@ -104,9 +127,13 @@ def judge_urls(
         longest_rule(host, path, rules, 0).alias("decided"),
         F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)).alias("segments"),
     )
-    blocked, allowed = (F.count(F.when(F.col("decided") == v, 1)) for v in ("block", "allow"))
+    known = parts.withColumn("label", F.col("decided"))
+    if labels is not None:
+        bad = labels.groupBy(F.col(key).alias("key")).agg(F.max(F.col("bad").cast("boolean")).alias("bad"))
+        known = parts.join(bad, "key", "left").withColumn("label", F.when(F.col("bad"), "block").when(~F.col("bad"), "allow").otherwise(F.col("decided")))
+    blocked, allowed = (F.count(F.when(F.col("label") == v, 1)) for v in ("block", "allow"))
     shapes = written(
-        parts.groupBy("host", "segments").agg(F.count("*").alias("pages"), blocked.alias("blocked"), allowed.alias("allowed")),
+        known.groupBy("host", "segments").agg(F.count("*").alias("pages"), blocked.alias("blocked"), allowed.alias("allowed")),
         "url-shapes",
     )
     total = shapes.agg(F.sum("blocked").alias("b"), F.sum(F.col("blocked") + F.col("allowed")).alias("n")).first()
@@ -123,7 +150,7 @@ def judge_urls(
     )
     branch = ["host", "parent", "tenth"]
     merged = templates.groupBy(*branch).agg(F.sum("blocked").alias("b"), F.sum(labelled).alias("n"))
-    merged = merged.select(*branch, ((F.col("b") + weight * prior) / (F.col("n") + weight) >= reject_at).alias("reject"))
+    merged = nearest_labels(written(merged, "url-branches")).select(*branch, ((F.col("b") + weight * prior) / (F.col("n") + weight) >= reject_at).alias("reject"))
     judged = templates.join(merged, branch).select("host", "template", "reject")
     verdicts = tree.join(judged, ["host", "template"]).select("host", "segments", "reject")
     return parts.join(verdicts, ["host", "segments"], "left").select(
@@ -135,6 +162,20 @@ def judge_urls(
     )
 
 
+def page_labels(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pages that show a labelled document: page_id and whether the document is toxic (``bad``).
+
+    The last number in the path names the document; the page must also hold the
+    first 20 characters of its first line.
+    """
+    number = F.regexp_extract(path_of(F.col("url")), r"/([0-9]{1,18})(?:\.[a-z]+)?/?$", 1)
+    named = pages.select("page_id", "html", F.when(number != "", number).cast("bigint").alias("doc_id"))
+    opening = docs.select("doc_id", F.substring(F.substring_index("text", "\n", 1), 1, 20).alias("opening")).filter("opening <> ''")
+    shown = named.join(labels.filter("toxic is not null").select("doc_id", "toxic"), "doc_id").join(opening, "doc_id")
+    return shown.filter(F.col("html").contains(F.col("opening"))).select("page_id", (F.col("toxic") == 1).alias("bad"))
+
+
 def url_filter_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the addresses of all pages."""
-    return judge_urls(read_table(spark, data_dir, "pages"), RULES)
+    """Judge the addresses of all pages, learning from those that show a labelled document."""
+    pages, docs, labels = (read_table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    return judge_urls(pages, RULES, labels=page_labels(pages, docs, labels))

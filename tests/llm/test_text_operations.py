@@ -271,3 +271,11 @@ def test_url_rules_and_templates(spark):
     bad = spark.createDataFrame([(i, f"http://bad.org/p/{i}") for i in range(10, 42)], "page_id bigint, url string")
     assert url_filter.judge_urls(bad, rules).filter("verdict = 'allow'").count() == 0
     assert url_filter.judge_urls(pages.limit(0), url_filter.RULES).count() == 0
+
+
+def test_templates_without_labels_follow_their_branch(spark):
+    paths = [f"/ads/old/{i}" for i in range(40)] + [f"/ads/new/{i}" for i in range(30)] + [f"/news/{i}" for i in range(40)] + [f"/help/{i}" for i in range(30)]
+    pages = spark.createDataFrame([(i, f"http://shop.org{p}") for i, p in enumerate(paths)], "page_id int, url string")
+    labels = spark.createDataFrame([(i, p.startswith("/ads")) for i, p in enumerate(paths) if "old" in p or "news" in p], "page_id int, bad boolean")
+    got = by_id(url_filter.judge_urls(pages, [], labels=labels))
+    assert {i: x[-1] for i, x in got.items()} == {i: "block" if p.startswith("/ads") else "allow" for i, p in enumerate(paths)}
