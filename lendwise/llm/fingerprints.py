@@ -145,8 +145,8 @@ def compare_edited(
 
     Terms count where their inverse document frequency, ln(documents / documents
     that hold them), is from ``low`` to ``high``.  It is taken over all documents
-    for buckets of terms, so terms that share a bucket share a frequency, and the
-    lower limit is sharp while the upper is coarse.  Documents follow each other
+    for buckets of terms, so terms that share a bucket share a frequency.  The
+    default upper limit is above that of any term, so only frequent terms are cut.  Documents follow each other
     by ascending key (nulls first, equal keys by text), and the first follows the
     last.  A null text is empty; empty texts share one fingerprint.  A table
     with one document compares it with itself; an empty table gives no rows.
