@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendwise import columns as C
 from lendwise.operators import cleaning, features, sampling
 from lendwise.session import materialize
-from lendwise.sources.tables import read_table
+from lendwise.sources.tables import read_table, table_path
 
 SEED = 42
 
@@ -38,10 +38,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def input_state(spark: SparkSession, data_dir: str) -> tuple:
-    """Rows and newest file of the filed records: it changes when filings are added, replaced or removed."""
-    files = read_table(spark, data_dir, "loan_applications")
-    newest = F.max("_metadata.file_modification_time")
-    return tuple(files.agg(F.count("*"), newest, F.sum(F.xxhash64("_metadata.file_path").cast("decimal(38,0)"))).first())
+    """Number and hashes of the files of the filed records, from their paths, sizes and times.
+
+    It changes when a file is added, replaced or removed.  Only the folder is
+    listed; no file is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, "loan_applications"))
+    hashed = lambda seed: F.sum(F.xxhash64(F.lit(seed), "path", "length", "modificationTime").cast("decimal(38,0)"))
+    return tuple(files.agg(F.count("*"), hashed(1), hashed(2)).first())
 
 
 def _memo(spark: SparkSession, key: tuple, build) -> DataFrame:
