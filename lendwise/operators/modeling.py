@@ -13,7 +13,8 @@ new uploads with identical results.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import keyword_only
@@ -58,18 +59,19 @@ class PriorCorrection(Transformer, DefaultParamsReadable, DefaultParamsWritable)
     """Map a class-balanced score back to the training approval share."""
 
     prior = Param(Params._dummy(), "prior", "approval share of the training rows", typeConverter=TypeConverters.toFloat)
+    inputCol = Param(Params._dummy(), "inputCol", "class probabilities", typeConverter=TypeConverters.toString)
     outputCol = Param(Params._dummy(), "outputCol", "output column", typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, prior: float = 0.5, outputCol: str = SCORE):
+    def __init__(self, prior: float = 0.5, inputCol: str = "probability", outputCol: str = SCORE):
         super().__init__()
-        self._setDefault(prior=0.5, outputCol=SCORE)
+        self._setDefault(prior=0.5, inputCol="probability", outputCol=SCORE)
         kwargs = self._input_kwargs
         self._set(**kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         pi = float(self.getOrDefault(self.prior))
-        q = vector_to_array(F.col("probability")).getItem(1)
+        q = vector_to_array(F.col(self.getOrDefault(self.inputCol))).getItem(1)
         num = q * F.lit(pi)
         p = num / (num + (F.lit(1.0) - q) * F.lit(1.0 - pi))
         p = F.when(num + (F.lit(1.0) - q) * F.lit(1.0 - pi) == 0, q).otherwise(p)
@@ -115,20 +117,21 @@ def balance_by_repetition(df: DataFrame, counts: tuple[int, int]) -> DataFrame:
 
 
 def encoding_stages(numeric: Sequence[str], categorical: Sequence[str], scale: bool = False,
-                    ranked: Sequence[str] = ()) -> list:
+                    ranked: Sequence[str] = (), tag: str = "") -> list:
     """Indexers and one-hot encoders (unseen or NULL get their own slot), median imputation, assembly.
 
     ``ranked`` categories are indexed by frequency and enter as one number
     each instead of one slot per level: tree models split on the rank, which
-    keeps many-valued codes such as counties cheap to search.
+    keeps many-valued codes such as counties cheap to search.  ``tag`` ends the
+    names of all new columns, so that several encodings fit into one pipeline.
     """
     ranked = [c for c in ranked if c in categorical]
     onehot = [c for c in categorical if c not in ranked]
-    idx = [f"{c}__idx" for c in onehot]
-    ohe = [f"{c}__ohe" for c in onehot]
-    rraw = [f"{c}__ridx" for c in ranked]
-    ridx = [f"{c}__rank" for c in ranked]
-    imp = [f"{c}__imp" for c in numeric]
+    idx = [f"{c}__idx{tag}" for c in onehot]
+    ohe = [f"{c}__ohe{tag}" for c in onehot]
+    rraw = [f"{c}__ridx{tag}" for c in ranked]
+    ridx = [f"{c}__rank{tag}" for c in ranked]
+    imp = [f"{c}__imp{tag}" for c in numeric]
     stages: list = []
     if onehot:
         stages.append(StringIndexer(inputCols=list(onehot), outputCols=idx, handleInvalid="keep", stringOrderType="frequencyDesc"))
@@ -140,10 +143,10 @@ def encoding_stages(numeric: Sequence[str], categorical: Sequence[str], scale: b
         stages.append(SQLTransformer(statement=f"SELECT *, {ranks} FROM __THIS__"))
     if numeric:
         stages.append(Imputer(inputCols=list(numeric), outputCols=imp, strategy="median"))
-    out = "features_raw" if scale else "features"
+    out = f"features_raw{tag}" if scale else f"features{tag}"
     stages.append(VectorAssembler(inputCols=imp + ridx + ohe, outputCol=out, handleInvalid="keep"))
     if scale:
-        stages.append(StandardScaler(inputCol="features_raw", outputCol="features", withMean=False, withStd=True))
+        stages.append(StandardScaler(inputCol=out, outputCol=f"features{tag}", withMean=False, withStd=True))
     return stages
 
 
@@ -204,12 +207,13 @@ def encoding_of(family: str) -> str:
     return "scaled" if family == "neural_net" else "ranks" if family in TREE_FAMILIES else "slots"
 
 
-def fit_encoders(data: DataFrame, encoding: str, numeric: Sequence[str], categorical: Sequence[str] | None = None) -> PipelineModel:
+def fit_encoders(data: DataFrame, encoding: str, numeric: Sequence[str], categorical: Sequence[str] | None = None,
+                 tag: str = "") -> PipelineModel:
     """Fit the indexers, imputer and scaler of an encoding on training rows."""
     if categorical is None:
         categorical = LOW_CARDINALITY if encoding == "scaled" else CATEGORICAL_FEATURES
     ranked = HIGH_CARDINALITY if encoding == "ranks" else ()
-    return Pipeline(stages=encoding_stages(numeric, present(data, categorical), scale=encoding == "scaled", ranked=ranked)).fit(data)
+    return Pipeline(stages=encoding_stages(numeric, present(data, categorical), scale=encoding == "scaled", ranked=ranked, tag=tag)).fit(data)
 
 
 def fit_classifier(encoded: DataFrame, spec: ModelSpec, counts: tuple[int, int]) -> list[Transformer]:
@@ -266,39 +270,80 @@ def fold_scores(folded: DataFrame, spec: ModelSpec, fold: int) -> DataFrame:
     return scored.select(C.KEY, "fold", F.col(C.TARGET).cast("int").alias(C.TARGET), F.col(SCORE).alias("oof_score"))
 
 
-def search_scores(folded: DataFrame, specs: Sequence[ModelSpec], k: int, parallelism: int) -> DataFrame:
-    """Out-of-fold scores of every candidate: model_id, family, key, fold, label and oof_score.
+#: Rows that keep a task busy in a fit; with fewer, starting tasks takes longer than learning.
+ROWS_PER_TASK = 50_000
+OUT_OF_FOLD = f"model_id string, family string, {C.KEY} bigint, fold int, {C.TARGET} int, oof_score double"
+
+
+@dataclass(frozen=True)
+class FoldFit:
+    """A finished fit: the model, the fold it scored, how many rows it saw, and where the scores are."""
+
+    model_id: str
+    family: str
+    fold: int
+    train_rows: int
+    test_rows: int
+    path: str
+
+
+def encoded_rows(data: DataFrame, encoders: PipelineModel, rows: int, *keep: str, features: str = "features") -> DataFrame:
+    """Encode rows once for several fits and write them in as many parts as their number asks for."""
+    encoded = encoders.transform(data).select(C.KEY, *keep, C.TARGET, LABEL, F.col(features).alias("features"))
+    return materialize(encoded.coalesce(max(1, math.ceil(rows / ROWS_PER_TASK))), "encoded-rows")
+
+
+def search_fits(folded: DataFrame, specs: Sequence[ModelSpec], k: int, parallelism: int,
+                finished: Sequence[FoldFit] = (), keep: Callable[[FoldFit], None] | None = None) -> list[FoldFit]:
+    """Fit every candidate on all folds but one and score that one, for each of the k folds.
 
     The rows of a fold are encoded once for all candidates that share an
     encoding, and written.  The fits are independent and run as concurrent jobs.
+    Those in ``finished`` are not repeated; ``keep`` is told of each new one.
     """
-    spark = folded.sparkSession
     numeric = present(folded, NUMERIC_FEATURES)
     data = with_label(numeric_inputs(folded, numeric))
+    known = {(f.model_id, f.fold): f for f in finished}
+    wanted = [(spec, fold) for spec in specs for fold in range(k)]
+    missing = [(spec, fold) for spec, fold in wanted if (spec.name, fold) not in known]
+    sizes = {r["fold"]: (r["n"], r["pos"]) for r in data.groupBy("fold").agg(F.count("*").alias("n"), F.sum(C.TARGET).cast("long").alias("pos")).collect()}
+    total, approved = (sum(x) for x in zip(*sizes.values()))
 
-    def encode(encoding: str, fold: int) -> tuple[DataFrame, DataFrame, tuple[int, int]]:
-        learn = data.filter(F.col("fold") != fold)
-        encoded = fit_encoders(learn, encoding, numeric).transform(data).select(C.KEY, "fold", C.TARGET, LABEL, "features")
-        rows = materialize(encoded, "encoded-fold")
-        return rows.filter(F.col("fold") != fold), rows.filter(F.col("fold") == fold), class_counts(rows.filter(F.col("fold") != fold))
+    def encode(encoding: str, fold: int) -> DataFrame:
+        return encoded_rows(data, fit_encoders(data.filter(F.col("fold") != fold), encoding, numeric), total, "fold")
 
-    inputs = [(e, f) for e in sorted({encoding_of(s.family) for s in specs}) for f in range(k)]
+    inputs = sorted({(encoding_of(spec.family), fold) for spec, fold in missing})
     encoded = dict(zip(inputs, run_parallel([lambda i=i: encode(*i) for i in inputs], parallelism)))
-    root = scratch_path(spark, "search")
+    root = scratch_path(folded.sparkSession, "search")
 
-    def fit(number: int, spec: ModelSpec, fold: int) -> tuple[str, T.StructType]:
-        learn, rest, counts = encoded[encoding_of(spec.family), fold]
-        clf, correction = fit_classifier(learn, spec, counts)
-        scores = correction.transform(clf.transform(rest)).select(
+    def fit(spec: ModelSpec, fold: int) -> FoldFit:
+        rows = encoded[encoding_of(spec.family), fold]
+        n, pos = sizes.get(fold, (0, 0))
+        clf, correction = fit_classifier(rows.filter(F.col("fold") != fold), spec, (total - n, approved - pos))
+        scores = correction.transform(clf.transform(rows.filter(F.col("fold") == fold))).select(
             F.lit(spec.name).alias("model_id"), F.lit(spec.family).alias("family"), C.KEY, "fold",
             F.col(C.TARGET).cast("int").alias(C.TARGET), F.col(SCORE).alias("oof_score"),
         )
-        path = f"{root}/{number}-{fold}"
-        scores.write.parquet(path)
-        return path, scores.schema
+        done = FoldFit(spec.name, spec.family, fold, total - n, n, f"{root}/{spec.name}-{fold}")
+        scores.write.parquet(done.path)
+        if keep:
+            keep(done)
+        return done
+
+    # The slowest family starts first, so that no long fit is left alone at the end.
+    order = sorted(missing, key=lambda x: x[0].family != "boosted_trees")
+    for done in run_parallel([lambda s=s, f=f: fit(s, f) for s, f in order], parallelism):
+        known[done.model_id, done.fold] = done
+    return [known[spec.name, fold] for spec, fold in wanted]
+
+
+def search_scores(folded: DataFrame, specs: Sequence[ModelSpec], k: int, parallelism: int) -> DataFrame:
+    """Out-of-fold scores of every candidate: model_id, family, key, fold, label and oof_score."""
+    return out_of_fold(folded, search_fits(folded, specs, k, parallelism))
+
 
-    done = run_parallel([lambda n=n, s=s, f=f: fit(n, s, f) for n, s in enumerate(specs) for f in range(k)], parallelism)
-    return spark.read.schema(done[0][1]).parquet(*[path for path, _ in done])
+def out_of_fold(folded: DataFrame, fits: Sequence[FoldFit]) -> DataFrame:
+    return folded.sparkSession.read.schema(OUT_OF_FOLD).parquet(*[f.path for f in fits])
 
 
 def run_parallel(tasks: list, parallelism: int) -> list:

@@ -253,7 +253,11 @@ def prediction_summary(log: DataFrame, batches: DataFrame, t: float = C.DEFAULT_
     rows = V.distinct_log(log).join(uploads, ["application_id", "batch_id"]).select(
         "batch_id", "model_id", F.col(C.PROBABILITY).alias("p"), F.col(C.TARGET).cast("int").alias("y")
     )
-    g = ["batch_id", "model_id"]
+    return summarise_scores(rows, ["batch_id", "model_id"], t)
+
+
+def summarise_scores(rows: DataFrame, g: list[str], t: float = C.DEFAULT_THRESHOLD) -> DataFrame:
+    """Per group of scores ``p`` with outcomes ``y``: volume, decision rates, mean score, and quality where outcomes are known."""
     y, p = F.col("y"), F.col("p")
     pred = p >= F.lit(t)
     base = rows.groupBy(*g).agg(
