@@ -146,9 +146,27 @@ def wasserstein(long: DataFrame, group: Sequence[str] = ("column",)) -> DataFram
     return wasserstein_counts(counts, g, spread)
 
 
+def value_curves(ref_long: DataFrame, ref_key: Sequence[str] = ()) -> DataFrame:
+    """All that distances to a reference need of its numbers: at each distinct value of a column,
+    the share of values up to it and their sum over all values, with the column's count and spread."""
+    rk = [*ref_key, "column"]
+    ref = ref_long.groupBy(*rk, "v").agg(F.count(F.lit(1)).alias("n")).withColumn("s", F.col("v") * F.col("n"))
+    ref = running_totals(ref, rk, "v", ["n", "s"]).select(
+        *rk, "v", (F.col("cum_n") / F.col("tot_n")).alias("share"), (F.col("cum_s") / F.col("tot_n")).alias("mean")
+    )
+    spread = ref_long.groupBy(*rk).agg(F.count(F.lit(1)).alias("n_ref"), F.stddev_pop("v").alias("std_ref"))
+    return null_safe_join(ref, spread, rk)
+
+
 def wasserstein_vs_reference(ref_long: DataFrame, cur_long: DataFrame, key: str | Sequence[str] = "batch_id",
                              ref_key: Sequence[str] = ()) -> DataFrame:
-    """Distance of every current upload (``key``) to one reference, per column.
+    """Distance of every current upload (``key``) to one reference, per column."""
+    return wasserstein_to_curves(value_curves(ref_long, ref_key), cur_long, key, ref_key)
+
+
+def wasserstein_to_curves(curves: DataFrame, cur_long: DataFrame, key: str | Sequence[str] = "batch_id",
+                          ref_key: Sequence[str] = ()) -> DataFrame:
+    """Distance of every current upload (``key``) to the reference behind the given value curves, per column.
 
     With F the reference's cumulative shares and A(x) the area under F up to x,
     the distance between two neighbouring values of an upload, whose own share c
@@ -159,10 +177,7 @@ def wasserstein_vs_reference(ref_long: DataFrame, cur_long: DataFrame, key: str
     """
     keys = [key] if isinstance(key, str) else list(key)
     rk, uk = [*ref_key, "column"], [*keys, "column"]
-    ref = ref_long.groupBy(*rk, "v").agg(F.count(F.lit(1)).alias("n")).withColumn("s", F.col("v") * F.col("n"))
-    ref = running_totals(ref, rk, "v", ["n", "s"]).select(
-        *rk, "v", F.lit(0).alias("side"), (F.col("cum_n") / F.col("tot_n")).alias("share"), (F.col("cum_s") / F.col("tot_n")).alias("mean")
-    )
+    ref = curves.select(*rk, "v", F.lit(0).alias("side"), "share", "mean")
     cur = cur_long.groupBy(*uk, "v").agg(F.count(F.lit(1)).alias("n"))
     cur = running_totals(cur, uk, "v", ["n"]).select(
         *uk, "v", "prev_value", "next_value", F.lit(1).alias("side"), F.col("tot_n").alias("n_cur"), (F.col("cum_n") / F.col("tot_n")).alias("level")
@@ -192,23 +207,31 @@ def wasserstein_vs_reference(ref_long: DataFrame, cur_long: DataFrame, key: str
     areas = placed.join(following, [*uk, "next_value"], "left").groupBy(*uk).agg(
         F.max("n_cur").alias("n_cur"), F.sum(between + before).alias("distance")
     )
-    spread = ref_long.groupBy(*rk).agg(F.count(F.lit(1)).alias("n_ref"), F.stddev_pop("v").alias("std_ref"))
+    spread = curves.groupBy(*rk).agg(F.first("n_ref").alias("n_ref"), F.first("std_ref").alias("std_ref"))
     score = F.when(F.col("n_ref") > 0, F.round(F.col("distance") / F.greatest(F.col("std_ref"), F.lit(STD_FLOOR)), 12))
     return areas.join(spread, rk, "left").select(*uk, F.coalesce("n_ref", F.lit(0)).cast("bigint").alias("n_ref"), F.col("n_cur").cast("bigint"), score.alias("score"))
 
 
+def category_shares(ref_long: DataFrame) -> DataFrame:
+    """All that distances to a reference need of its categories: count and share of each value of a column."""
+    counts = ref_long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c_ref"))
+    return counts.select("column", "value", "c_ref", (F.col("c_ref") / F.sum("c_ref").over(Window.partitionBy("column"))).alias("P"))
+
+
 def jensen_shannon_vs_reference(ref_long: DataFrame, cur_long: DataFrame, key: str = "batch_id") -> DataFrame:
-    """Jensen-Shannon distance of every current upload to one reference, per column.
+    """Jensen-Shannon distance of every current upload to one reference, per column."""
+    return jensen_shannon_to_shares(category_shares(ref_long), cur_long, key)
+
+
+def jensen_shannon_to_shares(shares: DataFrame, cur_long: DataFrame, key: str = "batch_id") -> DataFrame:
+    """Jensen-Shannon distance of every current upload to the reference with the given category shares, per column.
 
     Categories seen only on the reference side contribute P ln 2 each, so
     their total is ln 2 times the reference share missing from the upload and
     the reference categories never need pairing with each upload.
     """
-    ref_counts = ref_long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c_ref"))
-    ref_share = ref_counts.select(
-        "column", "value", (F.col("c_ref") / F.sum("c_ref").over(Window.partitionBy("column"))).alias("P")
-    )
-    ref_n = ref_counts.groupBy("column").agg(F.sum("c_ref").alias("n_ref"))
+    ref_share = shares.select("column", "value", "P")
+    ref_n = shares.groupBy("column").agg(F.sum("c_ref").alias("n_ref"))
     cur_counts = cur_long.groupBy(key, "column", "value").agg(F.count(F.lit(1)).alias("c_cur"))
     cur = cur_counts.withColumn("Q", F.col("c_cur") / F.sum("c_cur").over(Window.partitionBy(key, "column")))
     j = cur.join(ref_share, ["column", "value"], "left").withColumn("P", F.coalesce(F.col("P"), F.lit(0.0)))

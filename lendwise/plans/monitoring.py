@@ -8,7 +8,9 @@ the results in DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +18,8 @@ from lendwise import columns as C
 from lendwise.operators import evaluation as V
 from lendwise.operators import features as FT
 from lendwise.operators import monitoring as D
-from lendwise.session import scratch_path
+from lendwise.session import materialize, scratch_path
+from lendwise.sources.records import Records
 from lendwise.sources.reports import read_report_json, sink_report_json
 from lendwise.sources.tables import read_table
 
@@ -424,32 +427,72 @@ def baseline_report_query(spark: SparkSession, data_dir: str, model_id: str = DE
     return baseline_summary(scored_batch(batch_rows(spark, data_dir), log, model_id))
 
 
-def monitor_batches(scored: DataFrame, ref_id: int) -> DataFrame:
-    """Drift of every later upload against the reference, one report per upload.
+class StoredReference:
+    """The reference upload as monitoring needs it later: value curves, category shares and a summary report.
 
-    Categorical distances need only the reference shares; numerical ones
-    pair the reference's distinct values with each later upload, the least
-    an exact comparison needs.  Each upload's rows are read once and all
-    uploads are compared in the same jobs.
+    It is kept in a shared folder.  Later runs compare uploads with what is
+    stored and never read the reference upload again.
     """
-    both = set(scored.columns)
-    num = [c for c in C.MONITORED_NUMERIC if c in both]
-    cat = [c for c in C.MONITORED_CATEGORICAL if c in both]
-    ref = scored.filter(F.col("batch_id") == ref_id)
-    cur = scored.filter(F.col("batch_id") != ref_id)
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root.rstrip("/")
+        self.records = Records(spark, f"{self.root}/references", "batch_id bigint, path string")
+
+    def _stored(self) -> Row | None:
+        return self.records.read().orderBy("path").first()
+
+    @property
+    def batch_id(self) -> int | None:
+        """The upload that is the reference, if one is stored."""
+        stored = self._stored()
+        return stored and stored["batch_id"]
+
+    def fix(self, upload: DataFrame, batch_id: int) -> None:
+        """Store a scored upload as the reference; it stays the reference for good."""
+        path = f"{self.root}/reference-{batch_id}-{uuid.uuid4().hex[:8]}"
+        side = upload.withColumn("side", F.lit("ref"))
+        num, cat = monitored(upload)
+        D.value_curves(D.long_numeric(side, num)).write.parquet(f"{path}/curves")
+        D.category_shares(D.long_text(side, cat)).write.parquet(f"{path}/shares")
+        baseline_summary(upload).write.parquet(f"{path}/summary")
+        self.records.add(batch_id, path)
+
+    def read(self, part: str) -> DataFrame:
+        """One of 'curves', 'shares' and 'summary'."""
+        return self.spark.read.parquet(f"{self._stored()['path']}/{part}")
+
+
+def monitored(scored: DataFrame) -> tuple[list[str], list[str]]:
+    return [c for c in C.MONITORED_NUMERIC if c in scored.columns], [c for c in C.MONITORED_CATEGORICAL if c in scored.columns]
+
+
+def drift_from(reference: StoredReference, uploads: DataFrame) -> DataFrame:
+    """Drift of every upload against the stored reference: a row per monitored column and a verdict, one report per upload."""
+    return drift_rows(uploads, reference.read("curves"), reference.read("shares"))
+
+
+def monitor_batches(scored: DataFrame, ref_id: int) -> DataFrame:
+    """Drift of every later upload against the reference, which is among the rows; one report per upload."""
+    num, cat = monitored(scored)
+    ref = scored.filter(F.col("batch_id") == ref_id).withColumn("side", F.lit("ref"))
+    return drift_rows(scored.filter(F.col("batch_id") != ref_id), D.value_curves(D.long_numeric(ref, num)), D.category_shares(D.long_text(ref, cat)))
+
+
+def drift_rows(cur: DataFrame, curves: DataFrame, shares: DataFrame) -> DataFrame:
+    """Drift of every upload against value curves and category shares.  All uploads are compared in the same jobs."""
+    num, cat = monitored(cur)
     ids = cur.select("batch_id").distinct()
-    ref_side = ref.withColumn("side", F.lit("ref"))
     cur_side = cur.withColumn("side", F.lit("cur"))
     parts = []
     if num:
-        w = D.wasserstein_vs_reference(D.long_numeric(ref_side, num), D.long_numeric(cur_side, num, keep=["batch_id"]))
+        w = D.wasserstein_to_curves(curves, D.long_numeric(cur_side, num, keep=["batch_id"]))
         parts.append(w.select("batch_id", "column", F.lit("numerical").alias("kind"), "score"))
     if cat:
-        js = D.jensen_shannon_vs_reference(D.long_text(ref_side, cat), D.long_text(cur_side, cat, keep=["batch_id"]))
+        js = D.jensen_shannon_to_shares(shares, D.long_text(cur_side, cat, keep=["batch_id"]))
         parts.append(js.select("batch_id", "column", F.lit("categorical").alias("kind"), "score"))
     scores = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     grid_rows = [(i, c, "numerical") for i, c in enumerate(num)] + [(len(num) + i, c, "categorical") for i, c in enumerate(cat)]
-    grid = scored.sparkSession.createDataFrame(grid_rows, "pos int, column string, kind string")
+    grid = cur.sparkSession.createDataFrame(grid_rows, "pos int, column string, kind string")
     full = ids.withColumn("_k", F.lit(1)).join(F.broadcast(grid.withColumn("_k", F.lit(1))), "_k").drop("_k")
     per_col = full.join(scores, ["batch_id", "column", "kind"], "left").select(
         "batch_id", "pos", "column", "kind", "score",
@@ -462,12 +505,24 @@ def monitor_batches(scored: DataFrame, ref_id: int) -> DataFrame:
     return per_col.unionByName(verdict).select("batch_id", "column", "kind", "score", "drifted")
 
 
-def monitor_batch_query(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
-    """Score every upload from the log, fix the first as reference and report drift of each later one."""
-    b = batches(spark, data_dir)
+def monitor_uploads(uploads: DataFrame, log: DataFrame, store: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Score uploads from the log and report the drift of each against the reference in ``store``.
+
+    The first run fixes its earliest upload as the reference and writes its
+    summary report there.  Later runs may be given new uploads only.
+    """
+    reference = StoredReference(uploads.sparkSession, store)
+    if reference.batch_id is None:
+        first = D.earliest_batch(uploads)
+        reference.fix(materialize(scored_batch(uploads.filter(F.col("batch_id") == first), log, model_id), "reference-upload"), first)
+    later = uploads.filter(F.col("batch_id") != reference.batch_id)
+    return drift_from(reference, materialize(scored_batch(later, log, model_id), "scored-uploads"))
+
+
+def monitor_batch_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fix the first upload as reference in a new store, with its summary report, and report drift of each later one."""
     log = read_table(spark, data_dir, "prediction_log")
-    ref_id = D.earliest_batch(b)
-    return monitor_batches(scored_batch(b, log, model_id), ref_id)
+    return monitor_uploads(batches(spark, data_dir), log, scratch_path(spark, "monitoring"))
 
 
 def score_drift_by_model(log: DataFrame, ref_id: int) -> DataFrame:
