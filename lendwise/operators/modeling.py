@@ -212,7 +212,7 @@ def fit_encoders(data: DataFrame, encoding: str, numeric: Sequence[str], categor
     """Fit the indexers, imputer and scaler of an encoding on training rows."""
     if categorical is None:
         categorical = LOW_CARDINALITY if encoding == "scaled" else CATEGORICAL_FEATURES
-    ranked = HIGH_CARDINALITY if encoding == "ranks" else ()
+    ranked = [*HIGH_CARDINALITY, "derived_msa_md"] if encoding == "ranks" else ()
     return Pipeline(stages=encoding_stages(numeric, present(data, categorical), scale=encoding == "scaled", ranked=ranked, tag=tag)).fit(data)
 
 

@@ -395,26 +395,25 @@ def baseline_summary(batch: DataFrame) -> DataFrame:
     cols = D.data_columns(batch)
     codes = C.INT_CATEGORICAL + [C.PREDICTED_LABEL]
     num, cat = D.column_roles(batch, int_categorical=codes)
+    text = lambda value: F.lit(value).cast("string")
+
+    def part(table: DataFrame, metric: str, column, *values) -> DataFrame:
+        """Rows of one summary: each value is a key and the number that it has."""
+        pairs = F.array(*[F.struct(k.alias("key"), v.cast("double").alias("value")) for k, v in values])
+        return table.select(F.lit(metric).alias("metric"), column.alias("column"), F.inline(pairs))
+
+    profiled = ["count", "min", "max", "mean", "std", "p25", "p50", "p75"]
+    col = F.col
     parts = [
-        D.column_kinds(batch, int_categorical=codes).select(F.lit("column_kinds").alias("metric"), F.lit(None).cast("string").alias("column"),
-                                     F.col("metric").alias("key"), F.col("value").cast("double").alias("value")),
+        part(D.column_kinds(batch, int_categorical=codes), "column_kinds", text(None), (col("metric"), col("value"))),
+        part(D.numeric_profile(batch, num), "numeric_profile", col("column"), *[(text(m), col(m)) for m in profiled]),
+        part(D.unique_value_counts(batch, cat), "value_share", col("column"), (col("value"), col("share"))),
+        part(D.missing_value_counts(batch, cols), "missing_share", col("column"), (text(None), col("share"))),
+        part(D.empty_rows_and_columns(batch, cols), "empty", text(None), (text("rows"), col("empty_rows")), (text("columns"), col("empty_columns"))),
+        part(D.duplicated_rows(batch, cols), "duplicated_rows", text(None), (text("rows"), col("duplicated_rows"))),
+        part(D.duplicated_columns(batch, cols), "duplicated_columns", col("a"), (col("b"), col("share"))),
+        part(D.constant_columns(batch, cols), "top_share", col("column"), (text(None), col("top_share"))),
     ]
-    prof = D.numeric_profile(batch, num)
-    for m in ["count", "min", "max", "mean", "std", "p25", "p50", "p75"]:
-        parts.append(prof.select(F.lit("numeric_profile").alias("metric"), "column", F.lit(m).alias("key"), F.col(m).cast("double").alias("value")))
-    uv = D.unique_value_counts(batch, cat)
-    parts.append(uv.select(F.lit("value_share").alias("metric"), "column", F.col("value").alias("key"), F.col("share").alias("value")))
-    mv = D.missing_value_counts(batch, cols)
-    parts.append(mv.select(F.lit("missing_share").alias("metric"), "column", F.lit(None).cast("string").alias("key"), F.col("share").alias("value")))
-    er = D.empty_rows_and_columns(batch, cols)
-    parts.append(er.select(F.lit("empty").alias("metric"), F.lit(None).cast("string").alias("column"), F.lit("rows").alias("key"), F.col("empty_rows").cast("double").alias("value")))
-    parts.append(er.select(F.lit("empty").alias("metric"), F.lit(None).cast("string").alias("column"), F.lit("columns").alias("key"), F.col("empty_columns").cast("double").alias("value")))
-    dr = D.duplicated_rows(batch, cols)
-    parts.append(dr.select(F.lit("duplicated_rows").alias("metric"), F.lit(None).cast("string").alias("column"), F.lit("rows").alias("key"), F.col("duplicated_rows").cast("double").alias("value")))
-    dc = D.duplicated_columns(batch, cols)
-    parts.append(dc.select(F.lit("duplicated_columns").alias("metric"), F.col("a").alias("column"), F.col("b").alias("key"), F.col("share").alias("value")))
-    cc = D.constant_columns(batch, cols)
-    parts.append(cc.select(F.lit("top_share").alias("metric"), "column", F.lit(None).cast("string").alias("key"), F.col("top_share").alias("value")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
