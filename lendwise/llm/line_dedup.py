@@ -77,8 +77,8 @@ def drop_repeated_lines(
     either.  Lines without words do not count and stay.  So do shorter repeats,
     such as a single heading, and repeats inside one document only.
 
-    Returns the given columns with the new text, then ``lines_removed``.  A null
-    text stays null.  Rows equal in key and text are one document, so copies
+    Returns the given columns with the new text, then ``lines_removed``, which
+    replaces a column of that name.  A null text stays null.  Rows equal in key and text are one document, so copies
     under one key do not delete each other.  Other columns pass through.
     """
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[key].alias("key"), F.xxhash64(docs[text]).alias("version"))
@@ -89,7 +89,7 @@ def drop_repeated_lines(
     lines = F.split(old, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("places"))
     new = F.when(F.col("places").isNull(), old).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    columns = [new.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
+    columns = [new.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "lines_removed"]
     return joined.select(*columns, F.coalesce(F.size("places"), F.lit(0)).alias("lines_removed"))
 
 

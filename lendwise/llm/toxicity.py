@@ -56,9 +56,13 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text: str = "text", name: str = "score", keep_text: bool = True) -> DataFrame:
         """Add a score from 0 to 1 for every whole text to the given columns, or to all but the text.
 
-        A null or empty text has no features and gets the intercept's score.
+        A null or empty text has no features and gets the intercept's score.  Rows
+        that repeat are scored each time; an empty table gives no rows; a column
+        that has the name of the score is replaced.
         """
 
+        docs = docs.select([c for c in docs.columns if c == text or c != name])
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = self.weights != 0
             for batch in batches:
@@ -77,13 +81,25 @@ class ToxicityModel:
         return docs.mapInArrow(run, schema)
 
 
+def best_cut(margins: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> float:
+    """Half-way between two margins: the cut with the best balance of precision and recall (F1)."""
+    order = np.argsort(-margins, kind="stable")
+    hits, flagged = np.cumsum((weight * toxic)[order]), np.cumsum(weight[order])
+    ordered = np.append(margins[order], margins.min() - 1)
+    ends = ordered[:-1] > ordered[1:]  # equal margins are flagged together
+    best = int(np.argmax(np.where(ends, 2 * hits / (flagged + (weight * toxic).sum()), -1)))
+    return float(ordered[best] + ordered[best + 1]) / 2
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     fit_rows: int = 6_000,
     kept: int = 1 << 14,
     least: int = 4,
-    penalty: float = 0.001,
+    penalty: float = 0.01,
+    folds: int = 4,
+    decision: float = 0.7,
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
@@ -94,8 +110,12 @@ def fit_toxicity(
     has labelled rows.  Each feature that ``least`` of them have is worth the
     logarithm of how much more often toxic texts have it than others; the
     ``kept`` features with the clearest ratios enter a logistic regression with
-    that value.  Labels other than 0 and 1, and null keys, are ignored.  When a
-    class has no rows the model gives every text the share of toxic labels, or 0.
+    that value.  A text that no fit has seen scores lower than one it has, so the
+    same is done without each of ``folds`` parts in turn, and the scores are set
+    so that ``decision`` separates the classes best on texts left out.
+
+    Labels other than 0 and 1, and null keys, are ignored.  When a class has no
+    rows the model gives every text the share of toxic labels, or 0.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).filter("toxic in (0, 1) and key is not null")
     sizes = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -104,6 +124,7 @@ def fit_toxicity(
         return ToxicityModel(np.zeros(FEATURES), 500.0 if share else -500.0)
     drawn = [known.filter(F.col("toxic") == v).orderBy(F.xxhash64("key"), "key").limit(fit_rows) for v in (0, 1)]
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn[0].union(drawn[1])), "key")
+    texts = texts.select("key", "text", "toxic", F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int").alias("fold"))  # copies share a fold
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,33 +132,70 @@ def fit_toxicity(
                 row, feature = ngram_features(data, offsets)
                 bounds = np.searchsorted(row, np.arange(end - first + 1)).astype(np.int32)
                 found = pa.ListArray.from_arrays(pa.array(bounds), pa.array(feature.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(2).slice(first, end - first), found], names=["toxic", "features"])
-
-    rows = written(texts.select("key", "text", "toxic").mapInArrow(run, "toxic int, features array<int>"), "toxicity-rows")
-    counts = rows.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).filter(F.col("n") >= least).toArrow()
-    feature, toxic, n = (counts[c].to_numpy() for c in ("feature", "toxic", "n"))
-    used = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    ratio = np.log((toxic + 1) / (used.get(1, 0) + 2)) - np.log((n - toxic + 1) / (used.get(0, 0) + 2))
-    best = np.sort(np.argsort(-np.abs(ratio) * np.sqrt(n), kind="stable")[:kept])
-    feature, ratio = feature[best], ratio[best]
-    place = np.full(FEATURES, -1, dtype=np.int32)
-    place[feature] = np.arange(len(feature))
-
-    def vector(features: list[int]) -> SparseVector:
-        at = place[features]
-        at = np.sort(at[at >= 0])
-        return SparseVector(len(ratio), at, ratio[at])
-
-    weight = F.when(F.col("toxic") == 1, sizes[1] / used.get(1, 1)).otherwise(sizes[0] / used.get(0, 1))
-    ready = rows.select(
-        F.udf(vector, VectorUDT())("features").alias("features"), F.col("toxic").cast("double").alias("label"), weight.alias("weight")
-    ).persist()
-    fitted = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=60, standardization=False).fit(ready)
-    ready.unpersist()
-    weights = np.zeros(FEATURES)
-    weights[feature] = fitted.coefficients.toArray() * ratio
-    return ToxicityModel(weights, float(fitted.intercept))
+                columns = [batch.column(i).slice(first, end - first) for i in (2, 3)]
+                yield pa.RecordBatch.from_arrays([*columns, found], names=["toxic", "fold", "features"])
+
+    rows = written(texts.mapInArrow(run, "toxic int, fold int, features array<int>"), "toxicity-rows")
+    used = np.zeros((folds, 2))
+    for r in rows.groupBy("fold", "toxic").agg(F.count("*").alias("n")).collect():
+        used[r.fold, r.toxic] = r.n
+    if not used.sum(axis=0).all():
+        return ToxicityModel(np.zeros(FEATURES), 500.0 if used[:, 1].any() else -500.0)
+    counts = rows.select("toxic", "fold", F.explode("features").alias("feature")).groupBy("feature", "fold")
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toArrow()
+    feature, fold, toxic, n = (counts[c].to_numpy() for c in ("feature", "fold", "toxic", "n"))
+    share = np.array([sizes[v] / used[:, v].sum() for v in (0, 1)])
+
+    def learn(left_out: int | None = None) -> ToxicityModel:
+        """The classifier without the texts of one fold."""
+        some = fold != left_out
+        all_with = np.bincount(feature[some], n[some], FEATURES)
+        toxic_with = np.bincount(feature[some], toxic[some], FEATURES)
+        others, bad = used[np.arange(folds) != left_out].sum(axis=0)
+        ratio = np.log((toxic_with + 1) / (bad + 2)) - np.log((all_with - toxic_with + 1) / (others + 2))
+        clear = np.where(all_with >= least, np.abs(ratio) * np.sqrt(all_with), -1)
+        best = np.sort(np.argsort(-clear, kind="stable")[: min(kept, int((clear >= 0).sum()))])
+        if not len(best):
+            return ToxicityModel(np.zeros(FEATURES), float(np.log(sizes[1] / sizes[0])))
+        place, worth = np.full(FEATURES, -1, dtype=np.int32), ratio[best]
+        place[best] = np.arange(len(best))
+
+        def vector(features: list[int]) -> SparseVector:
+            at = place[features]
+            at = np.sort(at[at >= 0])
+            return SparseVector(len(worth), at, worth[at])
+
+        weight = F.when(F.col("toxic") == 1, float(share[1])).otherwise(float(share[0]))
+        learnt = rows if left_out is None else rows.filter(F.col("fold") != left_out)
+        ready = learnt.select(
+            F.udf(vector, VectorUDT())("features").alias("features"), F.col("toxic").cast("double").alias("label"), weight.alias("weight")
+        ).persist()
+        fitted = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=60, standardization=False).fit(ready)
+        ready.unpersist()
+        weights = np.zeros(FEATURES)
+        weights[best] = fitted.coefficients.toArray() * worth
+        return ToxicityModel(weights, float(fitted.intercept))
+
+    def margins(left_out: int) -> pa.Table:
+        """What the texts of a fold score in a model that has not seen them."""
+        model = learn(left_out)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = batch.column(1)
+                row = np.repeat(np.arange(len(batch)), found.value_lengths().to_numpy())
+                total = np.bincount(row, model.weights[found.flatten().to_numpy()], len(batch)) + model.intercept
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total)], names=["toxic", "margin"])
+
+        return rows.filter(F.col("fold") == left_out).select("toxic", "features").mapInArrow(add, "toxic int, margin double").toArrow()
+
+    model = learn()
+    if ((used.sum(axis=0) - used) > 0).all():  # every fit has both classes
+        seen = pa.concat_tables([margins(f) for f in range(folds)])
+        label_of = seen["toxic"].to_numpy()
+        cut = best_cut(seen["margin"].to_numpy(), label_of, share[label_of])
+        model.intercept += float(np.log(decision / (1 - decision))) - cut
+    return model
 
 
 def held_out(key: str = "doc_id"):
