@@ -141,18 +141,20 @@ def fit_toxicity(
         used[r.fold, r.toxic] = r.n
     if not used.sum(axis=0).all():
         return ToxicityModel(np.zeros(FEATURES), 500.0 if used[:, 1].any() else -500.0)
-    counts = rows.select("toxic", "fold", F.explode("features").alias("feature")).groupBy("feature", "fold")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toArrow()
-    feature, fold, toxic, n = (counts[c].to_numpy() for c in ("feature", "fold", "toxic", "n"))
+    # How many texts of each fold and class have each feature: one row for each feature.
+    have = [F.count_if((F.col("fold") == f) & (F.col("toxic") == v)) for f in range(folds) for v in (0, 1)]
+    counted = rows.select("toxic", "fold", F.explode("features").alias("feature")).groupBy("feature").agg(*[c.alias(f"c{i}") for i, c in enumerate(have)]).toArrow()
+    texts_with = np.zeros((folds, 2, FEATURES), dtype=np.int32)
+    for i, column in enumerate(counted.columns[1:]):
+        texts_with[i // 2, i % 2, counted["feature"].to_numpy()] = column.to_numpy()
     share = np.array([sizes[v] / used[:, v].sum() for v in (0, 1)])
 
     def learn(left_out: int | None = None) -> ToxicityModel:
         """The classifier without the texts of one fold."""
-        some = fold != left_out
-        all_with = np.bincount(feature[some], n[some], FEATURES)
-        toxic_with = np.bincount(feature[some], toxic[some], FEATURES)
-        others, bad = used[np.arange(folds) != left_out].sum(axis=0)
-        ratio = np.log((toxic_with + 1) / (bad + 2)) - np.log((all_with - toxic_with + 1) / (others + 2))
+        some = np.arange(folds) != left_out
+        (others, bad), (others_with, toxic_with) = used[some].sum(axis=0), texts_with[some].sum(axis=0)
+        all_with = others_with + toxic_with
+        ratio = np.log((toxic_with + 1) / (bad + 2)) - np.log((others_with + 1) / (others + 2))
         clear = np.where(all_with >= least, np.abs(ratio) * np.sqrt(all_with), -1)
         best = np.sort(np.argsort(-clear, kind="stable")[: min(kept, int((clear >= 0).sum()))])
         if not len(best):
@@ -169,7 +171,7 @@ def fit_toxicity(
         learnt = rows if left_out is None else rows.filter(F.col("fold") != left_out)
         ready = learnt.select(
             F.udf(vector, VectorUDT())("features").alias("features"), F.col("toxic").cast("double").alias("label"), weight.alias("weight")
-        ).persist()
+        ).coalesce(4).persist()  # few rows; with more parts, each step of the fit would shuffle its gradients
         fitted = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=60, standardization=False).fit(ready)
         ready.unpersist()
         weights = np.zeros(FEATURES)
