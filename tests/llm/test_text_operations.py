@@ -279,3 +279,18 @@ def test_templates_without_labels_follow_their_branch(spark):
     labels = spark.createDataFrame([(i, p.startswith("/ads")) for i, p in enumerate(paths) if "old" in p or "news" in p], "page_id int, bad boolean")
     got = by_id(url_filter.judge_urls(pages, [], labels=labels))
     assert {i: x[-1] for i, x in got.items()} == {i: "block" if p.startswith("/ads") else "allow" for i, p in enumerate(paths)}
+
+
+def test_result_columns_replace_columns_of_their_name(spark):
+    """A stage may be applied to what it returned before."""
+    table = spark.createDataFrame([(1, "some text", "old", "old"), (2, None, None, None)], "doc_id long, text string, score string, lines_removed string")
+    model = toxicity.ToxicityModel(np.zeros(toxicity.FEATURES), 0.0)
+    assert [r["score"] for r in model.score(table).collect()] == [0.5, 0.5]
+    assert [r["lines_removed"] for r in line_dedup.drop_repeated_lines(table).collect()] == [0, 0]
+
+
+def test_cut_between_margins():
+    cut = lambda margins, toxic: toxicity.best_cut(np.array(margins), np.array(toxic), np.ones(len(toxic)))
+    assert cut([3.0, 2.0, -1.0, -2.0], [1, 1, 0, 0]) == 0.5
+    assert cut([3.0, 2.0, 2.0, -2.0], [1, 1, 0, 0]) == 0.0  # equal margins stay together
+    assert cut([1.0, 1.0], [1, 1]) == 0.5
