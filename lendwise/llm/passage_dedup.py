@@ -28,8 +28,8 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mixed(h)
 
 
-def text_windows(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, the texts' bounds among them, and for each window of one text its first word, row and anchor.
+def text_windows(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[tuple, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes and hashes of all words, the texts' bounds among them, and for each window of one text its first word, row and anchor.
 
     The anchor is the least hash of the window's short word sequences.  Equal
     windows have equal anchors, and neighbouring windows mostly share theirs.
@@ -42,7 +42,7 @@ def text_windows(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np
     anchor = np.full(max(0, len(words) - window + 1), np.iinfo(np.uint64).max, dtype=np.uint64)
     for k in range(window - GRAM + 1):
         np.minimum(anchor, grams[k : k + len(anchor)], out=anchor)
-    return words, bounds, at, row, anchor[at]
+    return (start, end), words, bounds, at, row, anchor[at]
 
 
 def has_bit(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -74,17 +74,17 @@ class SuffixAutomaton:
     """All word sequences of the runs added so far, each with the first run that has it."""
 
     def __init__(self) -> None:
-        self.next: list[dict[int, int]] = [{}]
+        self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length, self.first = [-1], [0], [0]
 
-    def _state(self, moves: dict[int, int], link: int, length: int, first: int) -> int:
+    def _state(self, moves: dict[bytes, int], link: int, length: int, first: int) -> int:
         self.next.append(moves)
         self.link.append(link)
         self.length.append(length)
         self.first.append(first)
         return len(self.next) - 1
 
-    def _split(self, p: int, q: int, word: int) -> int:
+    def _split(self, p: int, q: int, word: bytes) -> int:
         """The state of the sequences that reach ``q`` from ``p`` or a shorter suffix."""
         if self.length[q] == self.length[p] + 1:
             return q
@@ -95,7 +95,7 @@ class SuffixAutomaton:
             p = self.link[p]
         return clone
 
-    def add(self, run: list[int], first: int) -> None:
+    def add(self, run: list[bytes], first: int) -> None:
         last = 0
         for word in run:
             q = self.next[last].get(word)
@@ -110,7 +110,7 @@ class SuffixAutomaton:
                 self.link[new] = self._split(p, self.next[p][word], word)
             last = new
 
-    def first_of_windows(self, run: list[int], window: int, own: int) -> list[int]:
+    def first_of_windows(self, run: list[bytes], window: int, own: int) -> list[int]:
         """For each window of a run the first run that has it, ``own`` if none has: its matching statistics, cut at the window's length."""
         state = size = 0
         found = []
@@ -141,7 +141,7 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     known = repeated_filter(docs, anchors)
 
     def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        words, _, at, row, anchor = text_windows(data, offsets, window)
+        _, words, _, at, row, anchor = text_windows(data, offsets, window)
         keep = has_bit(known, anchor)
         return row[keep], sequence_hashes(words, window)[at[keep]]
 
@@ -150,16 +150,15 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(2)):
-                words, bounds, at, row, anchor = text_windows(data, offsets, window)
+                (begin, stop), words, bounds, at, row, anchor = text_windows(data, offsets, window)
+                raw = data.tobytes()
                 keep = has_bit(known, anchor)
                 keep[keep] = has_bit(repeated, sequence_hashes(words, window)[at[keep]])
                 at, row, anchor = at[keep], row[keep], anchor[keep]
                 fresh = np.ones(len(at), dtype=bool)
                 fresh[1:] = (at[1:] != at[:-1] + 1) | (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
                 head = np.flatnonzero(fresh)
-                size = np.diff(np.append(head, len(at))) + window - 1
-                ends = np.append(0, np.cumsum(size)).astype(np.int32)
-                flat = words[expand(at[head], size)]
+                last = at[head] + np.diff(np.append(head, len(at))) + window - 2
                 place = pa.array(row[head])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -167,14 +166,14 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
                         batch.column(1).slice(first, end - first).take(place),
                         pa.array(at[head] - bounds[row[head]]),
                         pa.array(anchor[head].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array((flat >> np.uint64(32)).astype(np.uint32).view(np.int32))),
+                        pa.array([raw[a:b] for a, b in zip(begin[at[head]].tolist(), stop[last].tolist())], pa.binary()),
                     ],
                     names=["key", "version", "start", "anchor", "words"],
                 )
 
     kind = docs.schema["key"].dataType.simpleString()
     return docs.select("key", "version", "text").mapInArrow(
-        run, f"key {kind}, version bigint, start bigint, anchor bigint, words array<int>"
+        run, f"key {kind}, version bigint, start bigint, anchor bigint, words binary"
     )
 
 
@@ -190,7 +189,8 @@ def first_documents(runs: DataFrame, window: int) -> DataFrame:
         shard, machine, keys = None, SuffixAutomaton(), []
         for batch in batches:
             result = []
-            for anchor, low, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(3).to_pylist()):
+            for anchor, low, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(3).to_pylist()):
+                words = text.split()  # bytes are split at ASCII white space only
                 if anchor != shard:
                     shard, machine, keys = anchor, SuffixAutomaton(), []
                 found = machine.first_of_windows(words, window, len(keys))
@@ -205,7 +205,7 @@ def first_documents(runs: DataFrame, window: int) -> DataFrame:
     kind = pa.list_(arrow_types.to_arrow_type(runs.schema["key"].dataType))
     distinct = runs.groupBy("run").agg(F.min("anchor").alias("anchor"), F.min("key").alias("low"), F.first("words").alias("words"))
     dealt = distinct.select("anchor", "low", "run", "words").repartition("anchor").sortWithinPartitions("anchor", "low", "run")
-    return dealt.mapInArrow(run, f"run bigint, firsts array<{runs.schema['key'].dataType.simpleString()}>")
+    return dealt.mapInArrow(run, f"run binary, firsts array<{runs.schema['key'].dataType.simpleString()}>")
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -218,14 +218,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, key: str = "doc_id
     Two bit filters of fixed size leave only windows that several documents
     have.  These are cut into runs with one anchor, so equal windows meet in one
     reference shard, however the texts around them differ.  Each shard's suffix
-    automaton tells the first document of every window.  Words are compared by
-    32-bit hashes, so two windows that differ in one word are taken for equal
-    once in four billion such pairs.  A null or empty text
-    has no words.  Rows with equal keys do not remove from each other, and rows
+    automaton tells the first document of every window.  It reads the words
+    themselves, so nothing is removed because of equal hashes of unequal
+    words.  A null or empty text has no words, and no rows give no rows.  Rows with equal keys do not remove from each other, and rows
     without a key are neither compared nor changed.
     """
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    runs = repeated_runs(rows.filter("key is not null"), window).withColumn("run", F.xxhash64("words"))
+    runs = repeated_runs(rows.filter("key is not null"), window).withColumn("run", F.unhex(F.md5("words")))
     places_of_runs = written(runs.select("key", "version", "start", "run"), "repeated-runs")
     firsts = written(first_documents(runs, window), "first-documents")
     places = F.filter(F.transform("firsts", lambda k, i: F.when(k < F.col("key"), F.col("start") + i)), lambda i: i.isNotNull())
