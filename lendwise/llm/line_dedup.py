@@ -16,11 +16,12 @@ SPACES = r"[ \t\r\x0B\f]+"
 
 
 def filled_lines(text: Column) -> Column:
-    """The lines of a text that hold a word: place (from 0), hash and number of words."""
+    """The lines of a text that hold a word: place (from 0), two hashes and number of words."""
     lines = F.transform(
         F.split(F.coalesce(text, F.lit("")), "\n"),
         lambda line, i: F.struct(
-            i.alias("place"), F.xxhash64(line).alias("hash"), F.size(F.array_remove(F.split(line, SPACES), "")).alias("words")
+            i.alias("place"), F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("check"),
+            F.size(F.array_remove(F.split(line, SPACES), "")).alias("words"),
         ),
     )
     return F.filter(lines, lambda line: line["words"] > 0)
@@ -40,9 +41,12 @@ def shortest_runs(lines: Column, least_words: int) -> Column:
 
 
 def least_runs(lines: Column, shortest: Column) -> Column:
-    """Hash and places of every run of lines that has too few words without its first or without its last line.
+    """Every run of lines that has too few words without its first or without its last line.
 
-    Each line of a longer run lies in one of these, so they stand for all runs.
+    Each line of a longer run lies in one of these, so they are the windows of
+    the text: ``mark``, the least hash of a line in the window, is its
+    fingerprint.  Equal windows have equal marks, whatever stands around them.
+    ``hash`` and ``check`` are 128 bits of the whole window, ``places`` its lines.
     """
 
     def from_line(n: Column, i: Column) -> Column:
@@ -50,25 +54,41 @@ def least_runs(lines: Column, shortest: Column) -> Column:
         return F.transform(F.sequence(n, longest), lambda k: F.slice(lines, i + 1, k))
 
     runs = F.flatten(F.filter(F.transform(shortest, lambda n, i: F.when(n.isNotNull(), from_line(n, i))), lambda x: x.isNotNull()))
+    field = lambda run, name: F.transform(run, lambda x: x[name])
     return F.transform(
-        runs, lambda run: F.struct(F.xxhash64(F.transform(run, lambda x: x["hash"])).alias("hash"), F.transform(run, lambda x: x["place"]).alias("places"))
+        runs,
+        lambda run: F.struct(
+            F.array_min(field(run, "hash")).alias("mark"), F.xxhash64(field(run, "hash")).alias("hash"),
+            F.xxhash64(field(run, "check")).alias("check"), field(run, "place").alias("places"),
+        ),
     )
 
 
+def in_several(runs: DataFrame, *names: str) -> DataFrame:
+    """Values of the named columns that more than one document has, each with the first of these documents."""
+    document = F.struct("key", "version")
+    found = runs.groupBy(*names).agg(F.min(document).alias("first"), F.max(document).alias("last"))
+    return found.filter("first <> last").drop("last")
+
+
 def repeated_places(docs: DataFrame, least_words: int = 20) -> DataFrame:
-    """Places of the lines to delete from each document: key, version and ``places``."""
+    """Places of the lines to delete from each document: key, version and ``places``.
+
+    By winnowing: windows whose mark no other document has are put aside.  The
+    others are extended from the marked line both ways to the whole window, and
+    a window goes where an earlier document has all of it.
+    """
     lines = docs.select("key", "version", filled_lines(F.col("text")).alias("lines"))
     lines = lines.select("key", "version", "lines", shortest_runs(F.col("lines"), least_words).alias("shortest"))
     runs = lines.select("key", "version", F.explode(least_runs(F.col("lines"), F.col("shortest"))).alias("run"))
     runs = written(runs.select("key", "version", "run.*"), "line-runs")
-    document = F.struct("key", "version")
-    first = runs.groupBy("hash").agg(F.min(document).alias("first"), F.max(document).alias("last")).filter("first <> last").drop("last")
-    found = runs.join(first, "hash").filter(~document.eqNullSafe(F.col("first")))
+    marked = written(runs.join(in_several(runs, "mark").select("mark"), "mark", "left_semi").drop("mark"), "marked-line-runs")
+    found = marked.join(in_several(marked, "hash", "check"), ["hash", "check"]).filter(~F.struct("key", "version").eqNullSafe(F.col("first")))
     return found.groupBy("key", "version").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"))
 
 
 def drop_repeated_lines(
-    docs: DataFrame, least_words: int = 20, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, least_words: int = 20, key: str = "doc_id", text: str = "text", name: str = "lines_removed"
 ) -> DataFrame:
     """Delete runs of lines that an earlier document already has.
 
@@ -77,9 +97,10 @@ def drop_repeated_lines(
     either.  Lines without words do not count and stay.  So do shorter repeats,
     such as a single heading, and repeats inside one document only.
 
-    Returns the given columns with the new text, then ``lines_removed``, which
-    replaces a column of that name.  A null text stays null.  Rows equal in key and text are one document, so copies
-    under one key do not delete each other.  Other columns pass through.
+    Returns the given columns with the new text, then the number of lines removed
+    as column ``name``, which replaces a column of that name.  A null text stays
+    null.  Rows equal in key and text are one document, so copies under one key do
+    not delete each other.  Other columns pass through, and no rows give no rows.
     """
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[key].alias("key"), F.xxhash64(docs[text]).alias("version"))
     gone = repeated_places(rows.select("key", "version", F.col(f"row.`{text}`").alias("text")), least_words)
@@ -89,8 +110,8 @@ def drop_repeated_lines(
     lines = F.split(old, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("places"))
     new = F.when(F.col("places").isNull(), old).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    columns = [new.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "lines_removed"]
-    return joined.select(*columns, F.coalesce(F.size("places"), F.lit(0)).alias("lines_removed"))
+    columns = [new.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != name]
+    return joined.select(*columns, F.coalesce(F.size("places"), F.lit(0)).alias(name))
 
 
 def line_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
