@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, data_dir) and returns a DataFrame; its result is
 written as Parquet and read again as the next stage's documents.  All stages but
 the last return documents with the columns they were given.
+
+A null or empty text is not toxic, repeats nothing and holds no benchmark
+passage, so it stays and is packed as an end token.  Repeated rows are scored
+alike and pass through together.  Extra columns pass through, whatever their
+names, and no documents give no sequences.
 """
 
 from __future__ import annotations
@@ -29,14 +34,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_line_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages of lines that earlier ones have; one that has no other text goes."""
-    cleaned = drop_repeated_lines(docs)
-    left = cleaned.filter((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^ \t\r\n\x0B\f]"))
-    return left.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cleaned = drop_repeated_lines(docs, name="lines gone")
+    left = cleaned.filter((F.col("lines gone") == 0) | F.col("text").rlike(r"[^ \t\r\n\x0B\f]"))
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("lines gone") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        left = left.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles agree to 0.8 or more."""
-    copies = near_duplicates(docs, percent=80).filter(~F.col("kept")).select("doc_id")
+    """One document of each group whose five-word shingles agree to 0.8 or more, now or before lines were removed.
+
+    A near copy that lost its repeated lines resembles nothing any more, so
+    shortened documents are compared by their first text as well.
+    """
+    first = read_table(spark, data_dir, "documents").select("doc_id", F.col("text").alias("first"))
+    now = docs.select("doc_id", F.xxhash64("text").alias("now"))
+    shortened = now.join(first, "doc_id").filter(F.xxhash64("first") != F.col("now")).select("doc_id", F.col("first").alias("text"))
+    texts = docs.select("doc_id", "text").union(written(shortened, "first-texts"))
+    copies = near_duplicates(texts, percent=80).filter(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
