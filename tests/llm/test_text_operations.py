@@ -145,6 +145,15 @@ def test_passages_go_where_an_earlier_document_has_them(docs, rows, empty):
     assert passage_dedup.drop_repeated_passages(empty).count() == 0
 
 
+def test_passages_are_equal_whatever_white_space_parts_their_words(spark):
+    words = [f"word{i}" for i in range(30)]
+    changed = words[:15] + ["other"] + words[16:]
+    texts = [(1, " ".join(words)), (2, "\n".join(words)), (3, "\t \r\n".join(["new", *words, "end"])), (4, " \x0b".join(changed)), (4, " \x0b".join(changed))]
+    got = passage_dedup.drop_repeated_passages(spark.createDataFrame(texts, "doc_id int, text string")).collect()
+    rest = (4, 30, 29, "other")
+    assert sorted(tuple(r) for r in got) == [(1, 30, 0, " ".join(words)), (2, 30, 30, ""), (3, 32, 30, "new end"), rest, rest]
+
+
 def test_repeated_lines_go_and_unique_lines_stay(docs, rows, empty):
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     seen: set[str] = set()
