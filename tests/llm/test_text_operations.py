@@ -154,6 +154,18 @@ def test_passages_are_equal_whatever_white_space_parts_their_words(spark):
     assert sorted(tuple(r) for r in got) == [(1, 30, 0, " ".join(words)), (2, 30, 30, ""), (3, 32, 30, "new end"), rest, rest]
 
 
+def test_rows_without_a_key_or_with_a_repeated_one(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    table = spark.createDataFrame([(None, text), (None, text), (7, text), (7, text), (8, text), (8, None)], "doc_id int, text string")
+    order = lambda rows: sorted((tuple(r) for r in rows), key=str)
+    assert order(near_duplicates.near_duplicates(table).collect()) == order(
+        [(None, 26, None, True)] * 2 + [(7, 26, 7, True)] * 2 + [(8, 26, 7, False), (8, 0, 8, True)]
+    )
+    assert order(passage_dedup.drop_repeated_passages(table).collect()) == order(
+        [(None, 30, 0, text)] * 2 + [(7, 30, 0, text)] * 2 + [(8, 30, 30, ""), (8, 0, 0, "")]
+    )
+
+
 def test_repeated_lines_go_and_unique_lines_stay(docs, rows, empty):
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     seen: set[str] = set()
