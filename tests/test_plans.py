@@ -37,3 +37,14 @@ def test_cleaning_reads_only_needed_columns(spark, sf001):
     text = plan_text(df)
     for dropped in ("interest_rate", "derived_race", "denial_reason_1", "lei"):
         assert dropped not in text
+
+
+def test_duplicate_report_shuffles_no_whole_records(spark, tmp_path):
+    # Equal texts under other ids, a copy, and rows whose nulls stand in different columns.
+    rows = [(1, "a", "b"), (1, "a", "b"), (2, "a", "b"), (3, None, "a"), (4, "a", None), (5, "a", ""), (6, None, None), (7, None, None)]
+    spark.createDataFrame(rows, "application_id long, lei string, state_code string").write.parquet(f"{tmp_path}/loan_applications.parquet")
+    report = cleaning.duplicate_application_report_query(spark, str(tmp_path))
+    assert {r["measure"]: r["value"] for r in report.collect()} == {"rows": 8, "distinct_ids": 7, "repeated_id_rows": 1, "same_content_other_id_rows": 2}
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("lei" in line or "state_code" in line for line in exchanges)
