@@ -30,3 +30,8 @@ def test_network_learns_from_weighted_rows(spark):
     scored = correction.transform(net.transform(table)).groupBy("label").agg(F.avg(M.SCORE).alias("p")).collect()
     means = {r["label"]: r["p"] for r in scored}
     assert means[1.0] > 0.9 and means[0.0] < 0.1
+
+
+def test_forests_remember_where_rows_are():
+    for family in ("random_forest", "randomized_trees"):
+        assert M.ModelSpec("forest", family).classifier().getCacheNodeIds()
