@@ -37,6 +37,14 @@ def test_forests_remember_where_rows_are():
         assert M.ModelSpec("forest", family).classifier().getCacheNodeIds()
 
 
+def test_parts_of_a_fit_grow_with_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(M, "MOST_ROWS_PER_TASK", 100)
+    rows = spark.range(0, 1000, 1, 2)
+    parts = M.in_small_parts(rows, 1000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 10 and max(r["count"] for r in parts) < 200
+    assert M.in_small_parts(rows, 150).rdd.getNumPartitions() == 2
+
+
 def test_places_take_one_number_each(spark):
     names = "application_id long, split string, loan_approved int, county_code string, loan_type string, income double"
     train = spark.createDataFrame([(i, "train", i % 2, str(i % 700), str(i % 3), float(i)) for i in range(1400)], names)
