@@ -49,7 +49,8 @@ def test_places_take_one_number_each(spark):
     names = "application_id long, split string, loan_approved int, county_code string, loan_type string, income double"
     train = spark.createDataFrame([(i, "train", i % 2, str(i % 700), str(i % 3), float(i)) for i in range(1400)], names)
     new = spark.createDataFrame([(1, "holdout", 0, "unseen", "1", None), (2, "holdout", 1, None, "1", None), (3, "holdout", 1, "5", "1", None)], names)
-    unseen, missing, known = (r["features"] for r in M.encode_features(train, new).orderBy("application_id").collect())
+    encoders = M.fit_encoders(train, "ranks", ["income"], ["county_code", "loan_type"])
+    arrays = lambda rows: [r["features"].toArray().tolist() for r in encoders.transform(rows).orderBy("application_id").collect()]
+    unseen, missing, known = arrays(new)
     assert len(known) < 10 and unseen == missing != known
-    counties = {tuple(r["features"][1:2]) for r in M.encode_features(train, train).collect()}
-    assert len(counties) == 700
+    assert len({x[1] for x in arrays(train)}) == 700
