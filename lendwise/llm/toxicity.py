@@ -91,6 +91,20 @@ def best_cut(margins: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> floa
     return float(ordered[best] + ordered[best + 1]) / 2
 
 
+def texts_with_features(rows: DataFrame, folds: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that at least ``least`` texts have, ascending, and how many texts of each fold and class have them.
+
+    Most features are rarer and enter no fit, so they stay on the executors.
+    """
+    have = [F.count_if((F.col("fold") == f) & (F.col("toxic") == v)) for f in range(folds) for v in (0, 1)]
+    each = rows.select("toxic", "fold", F.explode("features").alias("feature")).groupBy("feature")
+    counts = each.agg(F.count("*").alias("n"), *[c.cast("int").alias(f"c{i}") for i, c in enumerate(have)]).filter(F.col("n") >= least).drop("n").toArrow()
+    features = counts["feature"].to_numpy()
+    order = np.argsort(features)
+    texts_with = np.array([c.to_numpy()[order] for c in counts.columns[1:]], dtype=np.int32)
+    return features[order], texts_with.reshape(folds, 2, len(features))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -141,12 +155,7 @@ def fit_toxicity(
         used[r.fold, r.toxic] = r.n
     if not used.sum(axis=0).all():
         return ToxicityModel(np.zeros(FEATURES), 500.0 if used[:, 1].any() else -500.0)
-    # How many texts of each fold and class have each feature: one row for each feature.
-    have = [F.count_if((F.col("fold") == f) & (F.col("toxic") == v)) for f in range(folds) for v in (0, 1)]
-    counted = rows.select("toxic", "fold", F.explode("features").alias("feature")).groupBy("feature").agg(*[c.alias(f"c{i}") for i, c in enumerate(have)]).toArrow()
-    texts_with = np.zeros((folds, 2, FEATURES), dtype=np.int32)
-    for i, column in enumerate(counted.columns[1:]):
-        texts_with[i // 2, i % 2, counted["feature"].to_numpy()] = column.to_numpy()
+    features, texts_with = texts_with_features(rows, folds, least)
     share = np.array([sizes[v] / used[:, v].sum() for v in (0, 1)])
 
     def learn(left_out: int | None = None) -> ToxicityModel:
@@ -156,14 +165,15 @@ def fit_toxicity(
         all_with = others_with + toxic_with
         ratio = np.log((toxic_with + 1) / (bad + 2)) - np.log((others_with + 1) / (others + 2))
         clear = np.where(all_with >= least, np.abs(ratio) * np.sqrt(all_with), -1)
-        best = np.sort(np.argsort(-clear, kind="stable")[: min(kept, int((clear >= 0).sum()))])
+        chosen = np.sort(np.argsort(-clear, kind="stable")[: min(kept, int((clear >= 0).sum()))])
+        best, worth = features[chosen], ratio[chosen]
         if not len(best):
             return ToxicityModel(np.zeros(FEATURES), float(np.log(sizes[1] / sizes[0])))
-        place, worth = np.full(FEATURES, -1, dtype=np.int32), ratio[best]
+        place = np.full(FEATURES, -1, dtype=np.int32)
         place[best] = np.arange(len(best))
 
-        def vector(features: list[int]) -> SparseVector:
-            at = place[features]
+        def vector(found: list[int]) -> SparseVector:
+            at = place[found]
             at = np.sort(at[at >= 0])
             return SparseVector(len(worth), at, worth[at])
 

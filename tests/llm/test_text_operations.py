@@ -315,3 +315,10 @@ def test_cut_between_margins():
     assert cut([3.0, 2.0, -1.0, -2.0], [1, 1, 0, 0]) == 0.5
     assert cut([3.0, 2.0, 2.0, -2.0], [1, 1, 0, 0]) == 0.0  # equal margins stay together
     assert cut([1.0, 1.0], [1, 1]) == 0.5
+
+
+def test_rare_features_stay_on_the_executors(spark):
+    rows = spark.createDataFrame([(1, 0, [7, 3]), (1, 1, [3]), (0, 1, [3, 9]), (0, 0, [9, 5])], "toxic int, fold int, features array<int>")
+    features, texts_with = toxicity.texts_with_features(rows, folds=2, least=2)
+    assert features.tolist() == [3, 9]
+    assert texts_with.tolist() == [[[0, 1], [1, 0]], [[1, 1], [1, 0]]]
